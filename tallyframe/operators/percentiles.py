@@ -52,8 +52,14 @@ def exact_percentiles(df: DataFrame, value: str, ps: list[float], by: list[str]
     by = list(by)
     mult = F.sum(F.col(weight)) if weight else F.count("*")
     counted = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(mult.alias("_c"))
+    # Group sizes and the rows before each group come from a per-group summary, so the
+    # ranked values are computed once and only joined to that small table.
+    groups = counted.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    if by:
+        groups, _ = global_prefix(groups, by, weight="_n", out="_start")
+    else:
+        groups = groups.withColumn("_start", F.lit(0).cast("long"))
     ranked, _ = global_prefix(counted, by + [value], weight="_c")
-    groups = ranked.groupBy(*by).agg(F.min("_prefix").alias("_start"), F.sum("_c").alias("_n"))
     j = _null_safe_join(ranked, groups, by)
     r0 = (F.col("_prefix") - F.col("_start")).cast("decimal(38,0)")
     r1 = r0 + F.col("_c")

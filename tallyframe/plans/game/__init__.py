@@ -436,17 +436,17 @@ def zero_purchases_job(spark, data_dir):
 
 def payer_activity_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return payer_activity(t.players, t.distinct("purchases"))
+    return payer_activity(t.players, t.distinct("purchases", positive()))
 
 
 def item_popularity_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return item_popularity(t.game_items, t.distinct("purchases"), t.players)
+    return item_popularity(t.game_items, t.distinct("purchases", positive()), t.players)
 
 
 def race_activity_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return race_activity(t.players, t.distinct("purchases"), t.races)
+    return race_activity(t.players, t.distinct("purchases", positive()), t.races)
 
 
 def purchase_frequency_job(spark, data_dir):
@@ -478,12 +478,12 @@ def player_spend_tiers_job(spark, data_dir):
 
 def top_items_by_race_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return top_items_by_race(t.players, t.distinct("purchases"), t.races, t.game_items)
+    return top_items_by_race(t.players, t.distinct("purchases", positive()), t.races, t.game_items)
 
 
 def item_name_collisions_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return item_name_collisions(t.game_items, t.distinct("purchases"))
+    return item_name_collisions(t.game_items, t.distinct("purchases", positive()))
 
 
 def daily_revenue_job(spark, data_dir, days: list[str] | None = None):
@@ -499,17 +499,17 @@ def daily_revenue_job(spark, data_dir, days: list[str] | None = None):
 
 def item_daily_sales_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return item_daily_sales(t.distinct("purchases"), t.game_items)
+    return item_daily_sales(t.distinct("purchases", positive()), t.game_items)
 
 
 def monthly_active_buyers_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return monthly_active_buyers(t.distinct("purchases"), t.players)
+    return monthly_active_buyers(t.distinct("purchases", positive()), t.players)
 
 
 def registration_cohort_conversion_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return registration_cohort_conversion(t.players, t.distinct("purchases"))
+    return registration_cohort_conversion(t.players, t.distinct("purchases", positive()))
 
 
 def refund_rate_by_item_job(spark, data_dir):
@@ -523,25 +523,25 @@ def late_arrival_profile_job(spark, data_dir):
 
 def payer_flag_consistency_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return payer_flag_consistency(t.players, t.distinct("purchases"))
+    return payer_flag_consistency(t.players, t.distinct("purchases", positive()))
 
 
 def amount_percentiles_by_race_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return amount_percentiles_by_race(t.players, t.distinct("purchases"), t.races)
+    return amount_percentiles_by_race(t.players, t.distinct("purchases", positive()), t.races)
 
 
 def approx_amount_quantiles_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return approx_amount_quantiles(t.players, t.distinct("purchases"), t.races)
+    return approx_amount_quantiles(t.players, t.distinct("purchases", positive()), t.races)
 
 
 def approx_daily_distinct_buyers_job(spark, data_dir):
-    return approx_daily_distinct_buyers(_t(spark, data_dir).distinct("purchases"))
+    return approx_daily_distinct_buyers(_t(spark, data_dir).distinct("purchases", positive()))
 
 
 def approx_top_items_job(spark, data_dir):
-    return approx_top_items(_t(spark, data_dir).distinct("purchases"))
+    return approx_top_items(_t(spark, data_dir).distinct("purchases", positive()))
 
 
 def race_payer_association_job(spark, data_dir):

@@ -7,9 +7,7 @@ of silently producing NULLs.
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from .schemas import COPY_KEYS, SCHEMAS
@@ -76,8 +74,15 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def distinct(self, name: str) -> DataFrame:
-        return drop_copies(self.read(name), name)
+    def distinct(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with exact repeats removed, keeping only rows matching ``where``.
+
+        Copies are identical rows, so filtering before removing them is exact, and it
+        lets the filter reach the Parquet scan (a filter above the deduplicating
+        aggregate could not be pushed below it).
+        """
+        df = self.read(name)
+        return drop_copies(df if where is None else df.where(where), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
