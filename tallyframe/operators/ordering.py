@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_checkpoint_dir
+
 ROWS_PER_BUCKET_CONF = "spark.tallyframe.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
@@ -57,15 +59,21 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 @dataclass
 class Bucketed:
     df: DataFrame
-    rows: int
+    rows: int | None
     buckets: int
 
 
 def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = None,
-                     seed: int = 17) -> Bucketed:
+                     seed: int = 17, max_rows: int | None = None) -> Bucketed:
     """Tag each row with ``_bucket``, the index of its range of ``keys`` (ascending,
-    NULLs first, as struct comparison orders them)."""
+    NULLs first, as struct comparison orders them).
+
+    ``max_rows``, a known upper bound on the row count, skips counting when it already
+    fits one range (the returned row count is then None).
+    """
     target = target_rows or rows_per_bucket(df)
+    if max_rows is not None and max_rows <= target:
+        return Bucketed(df.withColumn(BUCKET, F.lit(0)), None, 1)
     n_rows = df.count()
     wanted = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(target, 1))))
     if wanted == 1:
@@ -89,18 +97,23 @@ def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = N
 
 
 def global_prefix(df: DataFrame, order: list[str], weight: str | None = None,
-                  out: str = "_prefix", target_rows: int | None = None) -> tuple[DataFrame, int]:
+                  out: str = "_prefix", target_rows: int | None = None,
+                  max_rows: int | None = None) -> tuple[DataFrame, int | None]:
     """Add ``out``: the sum of ``weight`` (1 if None) over all rows strictly before this
     one in ascending ``order`` (NULLs first). Returns the frame and the input row count.
 
     Ties in ``order`` are broken arbitrarily, so callers pass a unique ordering.
     """
-    b = add_range_bucket(df, order, target_rows)
+    b = add_range_bucket(df, order, target_rows, max_rows=max_rows)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     within = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     frame = b.df.withColumn("_w", w).withColumn("_in", F.coalesce(F.sum("_w").over(within), F.lit(0)))
     if b.buckets == 1:
         return frame.withColumn(out, F.col("_in")).drop("_w", "_in", BUCKET), b.rows
+    # Ranges are summed and joined back, so the ranked rows are written once to the
+    # shared checkpoint folder instead of being computed for each use.
+    ensure_checkpoint_dir(df.sparkSession)
+    frame = frame.checkpoint(eager=True)
     # One row per range: its total and the total of all earlier ranges (at most MAX_BUCKETS rows).
     totals = frame.groupBy(BUCKET).agg(F.sum("_w").alias("_bt"))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -126,6 +139,9 @@ def key_scan(df: DataFrame, key: str, order: list[str], lag_cols: list[str],
         for c in lag_cols:
             frame = frame.withColumnRenamed(f"_lag_{c}", f"_prev_{c}")
         return frame if keep_bucket else frame.drop(BUCKET)
+    # The scanned rows are summarised and joined back, so they are written once.
+    ensure_checkpoint_dir(df.sparkSession)
+    frame = frame.checkpoint(eager=True)
     # One row per (range, key): rows and the last row's values. A key spans at most all
     # ranges, so the window over this summary stays small even for the hottest key.
     summary = frame.groupBy(BUCKET, key).agg(
