@@ -4,6 +4,7 @@ from .enrich import attach_child_count, enrich
 from .gaps import event_gaps, sessionize
 from .ordering import add_range_bucket, global_prefix, key_scan
 from .percentiles import exact_percentiles, percentiles_wide
+from .scalars import row_values, with_row
 from .shares import conditional_share, key_marker, participation_rate, share_of_total
 from .tiers import quantile_tiers, tier_of_position
 from .trimming import Bound, percentile_bounds, trim_outliers
@@ -11,4 +12,5 @@ from .trimming import Bound, percentile_bounds, trim_outliers
 __all__ = ["attach_child_count", "enrich", "event_gaps", "sessionize", "add_range_bucket",
            "global_prefix", "key_scan", "exact_percentiles", "percentiles_wide",
            "conditional_share", "key_marker", "participation_rate", "share_of_total",
-           "quantile_tiers", "tier_of_position", "Bound", "percentile_bounds", "trim_outliers"]
+           "quantile_tiers", "tier_of_position", "Bound", "percentile_bounds", "trim_outliers",
+           "row_values", "with_row"]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .ordering import global_prefix
+from .scalars import with_row
 
 
 def _dec(p: float) -> Column:
@@ -30,7 +31,7 @@ def _dec(p: float) -> Column:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
-        return left.crossJoin(F.broadcast(right))  # right is a single summary row
+        return with_row(left, right)  # right is a single summary row
     renamed = right.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import percent, ratio
+from .scalars import row_values
 
 
 def conditional_share(df: DataFrame, cond: Column, by: list[str] | tuple = (), distinct: str | None = None,
@@ -48,6 +49,6 @@ def participation_rate(entities: DataFrame, facts: DataFrame, key: str, by: list
 
 
 def share_of_total(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Each row's fraction of the column total, through a one-row broadcast."""
-    total = df.agg(F.sum(col).alias("_total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(out, ratio(F.col(col), F.col("_total"))).drop("_total")
+    """Each row's fraction of the column total, read as a scalar subquery."""
+    total = row_values(df.agg(F.sum(col).alias("_total")))["_total"]
+    return df.withColumn(out, ratio(F.col(col), total))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .percentiles import exact_percentiles
+from .scalars import with_row
 
 
 @dataclass(frozen=True)
@@ -46,5 +47,5 @@ def trim_outliers(df: DataFrame, limits: DataFrame, bounds: list[Bound]) -> Data
     for b in bounds:
         c = F.col(b.column) < F.col(b.name) if b.upper else F.col(b.column) > F.col(b.name)
         cond = c if cond is None else cond & c
-    # ``limits`` is a single row, so this Cartesian product is a broadcast filter.
-    return df.crossJoin(F.broadcast(limits)).where(cond).select(*df.columns)
+    # ``limits`` is a single row, read once as a scalar subquery: a plain filter per task.
+    return with_row(df, limits).where(cond).select(*df.columns)

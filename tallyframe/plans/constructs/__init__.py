@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import add_whole_days, calendar_months, full_month_field, parse_iso_date, ratio, round_half_up
-from ...operators import exact_percentiles, key_scan, quantile_tiers
+from ...operators import exact_percentiles, key_scan, quantile_tiers, row_values
 from ...sources import Tables
 
 METRO_ID = "6X8I"
@@ -42,8 +42,8 @@ def players_spending_above_average(spark, data_dir):
     above the mean of that spend."""
     spend = _t(spark, data_dir).distinct("purchases", F.col("amount") > 0).groupBy("player_id") \
         .agg(F.sum("amount").alias("spend"))
-    mean = spend.agg(F.avg("spend").alias("_mean"))
-    return spend.crossJoin(F.broadcast(mean)).where(F.col("spend") > F.col("_mean")).select("player_id", "spend")
+    mean = row_values(spend.agg(F.avg("spend").alias("_mean")))["_mean"]
+    return spend.where(F.col("spend") > mean).select("player_id", "spend")
 
 
 # --- projections, filters and predicates -------------------------------------------------------
@@ -83,16 +83,15 @@ def players_with_payer_label(spark, data_dir):
 
 def item_share_of_all_purchases(spark, data_dir):
     purchases = _t(spark, data_dir).purchases
-    total = purchases.agg(F.count("*").alias("_all"))
+    total = row_values(purchases.agg(F.count("*").alias("_all")))["_all"]
     per_item = purchases.groupBy("item_code").agg(F.count("*").alias("purchases"))
-    return per_item.crossJoin(F.broadcast(total)).select(
-        "item_code", "purchases", ratio(F.col("purchases"), F.col("_all")).alias("share"))
+    return per_item.select("item_code", "purchases", ratio(F.col("purchases"), total).alias("share"))
 
 
 def flats_below_area_percentile(spark, data_dir):
     flats = _t(spark, data_dir).flats
-    bound = exact_percentiles(flats, "total_area", [0.99]).agg(F.max("value").alias("_bound"))
-    return flats.crossJoin(F.broadcast(bound)).where(F.col("total_area") < F.col("_bound")).select(*flats.columns)
+    bound = row_values(exact_percentiles(flats, "total_area", [0.99]).agg(F.max("value").alias("_bound")))["_bound"]
+    return flats.where(F.col("total_area") < bound)
 
 
 # --- joins ------------------------------------------------------------------------------------

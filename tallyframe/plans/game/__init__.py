@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions import month_start, ratio
-from ...operators import exact_percentiles, event_gaps, key_marker, quantile_tiers, sessionize
+from ...operators import exact_percentiles, event_gaps, key_marker, quantile_tiers, row_values, sessionize, with_row
 from ...sources import Tables, read_written, write_table
 from .._common import one_row, positive, race_names
 
@@ -51,7 +51,7 @@ def amount_profile(purchases: DataFrame) -> DataFrame:
         F.stddev_samp("amount").alias("stand_dev"))
     median = one_row(exact_percentiles(purchases, "amount", [0.5]).select(F.col("value").alias("mediana")),
                      ["mediana"])
-    return stats.crossJoin(median).select("count_orders", "sum_orders", "min_amount", "max_amount",
+    return with_row(stats, median).select("count_orders", "sum_orders", "min_amount", "max_amount",
                                           "avg_amount", "mediana", "stand_dev")
 
 
@@ -88,11 +88,12 @@ def item_popularity(items: DataFrame, purchases: DataFrame, players: DataFrame)
         F.count("*").alias("count_items"), F.count_distinct("player_id").alias("count_players"))
     named = per_item.join(items.where(F.col("item_name").isNotNull()), "item_code") \
         .select(F.col("item_name").alias("game_items"), "count_items", "count_players").distinct()
-    totals = named.agg(F.sum("count_items").alias("_sales")).crossJoin(players.agg(F.count("*").alias("_players")))
-    out = named.crossJoin(F.broadcast(totals)).select(
+    sales = row_values(named.agg(F.sum("count_items").alias("_sales")))["_sales"]
+    all_players = row_values(players.agg(F.count("*").alias("_players")))["_players"]
+    out = named.select(
         "game_items", "count_items", "count_players",
-        ratio(F.col("count_players"), F.col("_players")).alias("proc_players"),
-        ratio(F.col("count_items"), F.col("_sales")).alias("proc_items"))
+        ratio(F.col("count_players"), all_players).alias("proc_players"),
+        ratio(F.col("count_items"), sales).alias("proc_items"))
     return out.orderBy(F.desc("count_players"))
 
 
@@ -338,9 +339,9 @@ def approx_top_items(purchases: DataFrame, min_share: float = 0.01) -> DataFrame
     error) and no candidate is missed.
     """
     per_item = purchases.where(positive()).groupBy("item_code").agg(F.count("*").alias("approx_sales"))
-    total = per_item.agg(F.sum("approx_sales").alias("_t"))
-    out = per_item.crossJoin(F.broadcast(total)).withColumn("share", ratio(F.col("approx_sales"), F.col("_t")))
-    return out.where(F.col("approx_sales") >= F.lit(min_share) * F.col("_t")).select("item_code", "approx_sales", "share")
+    total = row_values(per_item.agg(F.sum("approx_sales").alias("_t")))["_t"]
+    out = per_item.withColumn("share", ratio(F.col("approx_sales"), total))
+    return out.where(F.col("approx_sales") >= F.lit(min_share) * total).select("item_code", "approx_sales", "share")
 
 
 def _chi2_upper_tail(x: float, dof: int) -> float | None:

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...operators import with_row
 from ...sources import Tables
 from .._common import race_names
 
@@ -39,7 +40,7 @@ def payer_features(players: DataFrame, purchases: DataFrame, races: DataFrame) -
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("net_amount"),
         F.min("purchased_at").alias("_first"), F.max("purchased_at").alias("_last"))
     latest = purchases.agg(F.max("purchased_at").alias("_ref"))  # one row
-    rows = race_names(players, races).join(per_player, "player_id", "left").crossJoin(F.broadcast(latest))
+    rows = with_row(race_names(players, races).join(per_player, "player_id", "left"), latest)
     return rows.select(
         "player_id", "payer", F.coalesce("race", F.lit("unknown")).alias("race"),
         F.datediff("_ref", "registered_at").cast("double").alias("registration_days"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import add_whole_days, label_ranges, percent, ratio, round_half_up
-from ...operators import Bound, exact_percentiles, percentile_bounds, quantile_tiers, trim_outliers
+from ...operators import Bound, exact_percentiles, percentile_bounds, quantile_tiers, trim_outliers, with_row
 from ...sources import Tables
 from .._common import one_row
 
@@ -99,7 +99,7 @@ def settlement_types(flats: DataFrame) -> DataFrame:
 
 def exposure_profile(listings: DataFrame) -> DataFrame:
     stats = _stats(listings, "days_exposition", ("min_days", "max_days", "avg_days"))
-    return stats.crossJoin(_cont(listings, "days_exposition", [0.5], ["mediana"]))
+    return with_row(stats, _cont(listings, "days_exposition", [0.5], ["mediana"]))
 
 
 def closed_share(listings: DataFrame) -> DataFrame:
@@ -114,13 +114,13 @@ def unit_price_profile(flats: DataFrame, listings: DataFrame) -> DataFrame:
     priced = flats.select("flat_id", "total_area").join(listings.select("flat_id", "last_price"), "flat_id", "left") \
         .select(unit_price().alias("_ppm"))
     stats = _stats(priced, "_ppm", ("min_price", "max_price", "avg_price"))
-    return stats.crossJoin(_cont(priced, "_ppm", [0.5], ["mediana"]))
+    return with_row(stats, _cont(priced, "_ppm", [0.5], ["mediana"]))
 
 
 def area_profile(flats: DataFrame) -> DataFrame:
     stats = _stats(flats, "total_area", ("min_area", "max_area", "avg_area"))
     pct = _cont(flats, "total_area", [0.5, 0.99], ["mediana", "_p99"])
-    return stats.crossJoin(pct).select("min_area", "max_area", "avg_area", "mediana",
+    return with_row(stats, pct).select("min_area", "max_area", "avg_area", "mediana",
                                        round_half_up(F.col("_p99"), 1).alias("perc_99"))
 
 
