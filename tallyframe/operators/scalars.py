@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def row_values(one_row: DataFrame) -> dict[str, Column]:
     """Each column of ``one_row`` (a frame of exactly one row, such as a global
     aggregate) as an expression usable in any other frame."""
-    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_row")).scalar()
     return {c: packed.getField(c) for c in one_row.columns}
 
 

@@ -52,3 +52,26 @@ def share_of_total(df: DataFrame, col: str, out: str) -> DataFrame:
     """Each row's fraction of the column total, read as a scalar subquery."""
     total = row_values(df.agg(F.sum(col).alias("_total")))["_total"]
     return df.withColumn(out, ratio(F.col(col), total))
+
+
+def per_entity_metrics(entities: DataFrame, facts: DataFrame, key: str, value: str, by: list[str] | tuple = (),
+                       base: str = "active",
+                       names: tuple[str, str, str] = ("entities", "facts_per_entity", "value_per_entity")
+                       ) -> DataFrame:
+    """Per ``by`` group of ``entities``: the entity count and the facts and summed
+    ``value`` per entity.
+
+    ``base="active"`` counts and divides by the entities with at least one fact (facts of
+    unknown entities are ignored); ``base="all"`` by every entity of the group. Facts are
+    reduced to one row per entity before the join, so a hot entity reaches it as one row.
+    """
+    if base not in ("active", "all"):
+        raise ValueError("base is 'active' or 'all'")
+    by = list(by)
+    per_entity = facts.groupBy(key).agg(F.count("*").alias("_facts"), F.sum(value).alias("_value"))
+    people = entities.select(key, *by)
+    joined = per_entity.join(people, key) if base == "active" else people.join(per_entity, key, "left")
+    out = joined.groupBy(*by).agg(F.count("*").alias("_n"), F.sum("_facts").alias("_facts"),
+                                  F.sum("_value").alias("_value"))
+    return out.select(*by, F.col("_n").alias(names[0]), ratio(F.col("_facts"), F.col("_n")).alias(names[1]),
+                      ratio(F.col("_value"), F.col("_n")).alias(names[2]))

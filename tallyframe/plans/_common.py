@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def positive() -> Column:
     """Purchases that sold something: amount above 0 (NULL and refunds excluded)."""
     return F.col("amount") > 0
@@ -17,8 +16,3 @@ def race_names(players: DataFrame, races: DataFrame, inner: bool = False) -> Dat
     ``inner`` keeps only players of known races."""
     named = players.join(races, "race_id", "inner" if inner else "left")
     return named
-
-
-def one_row(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Collapse a frame of at most one row to exactly one row (NULLs when empty)."""
-    return df.agg(*[F.max(c).alias(c) for c in cols])

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions import month_start, ratio
-from ...operators import exact_percentiles, event_gaps, key_marker, quantile_tiers, row_values, sessionize, with_row
+from ...operators import (exact_percentiles, event_gaps, key_marker, numeric_profile, per_entity_metrics,
+                           quantile_tiers, row_values, sessionize)
 from ...sources import Tables, read_written, write_table
-from .._common import one_row, positive, race_names
+from .._common import positive, race_names
 
 FREQUENCY_LABELS = ("высокая частота", "умеренная частота", "низкая частота")  # high, moderate, low
 PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -44,15 +45,11 @@ def buyer_share_by_race(players: DataFrame, purchases: DataFrame, races: DataFra
 def amount_profile(purchases: DataFrame) -> DataFrame:
     """Row count and the sum, extremes, mean, discrete median and sample deviation of
     the non-NULL amounts."""
-    stats = purchases.agg(
-        F.count("*").alias("count_orders"), F.sum("amount").alias("sum_orders"),
-        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-        F.avg("amount").cast("double").alias("avg_amount"),
-        F.stddev_samp("amount").alias("stand_dev"))
-    median = one_row(exact_percentiles(purchases, "amount", [0.5]).select(F.col("value").alias("mediana")),
-                     ["mediana"])
-    return with_row(stats, median).select("count_orders", "sum_orders", "min_amount", "max_amount",
-                                          "avg_amount", "mediana", "stand_dev")
+    profile = numeric_profile(purchases, "amount", percentiles=[0.5], method="disc", names=["mediana"])
+    return profile.select(F.col("rows").alias("count_orders"), F.col("sum").alias("sum_orders"),
+                          F.col("min").alias("min_amount"), F.col("max").alias("max_amount"),
+                          F.col("mean").cast("double").alias("avg_amount"), "mediana",
+                          F.col("stddev").alias("stand_dev"))
 
 
 def zero_purchases(purchases: DataFrame) -> DataFrame:
@@ -70,11 +67,8 @@ def player_positive_totals(purchases: DataFrame) -> DataFrame:
 def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per payer flag, over positive purchases of known players: buyers, purchases per
     buyer and spend per buyer."""
-    buyers = player_positive_totals(purchases).join(players.select("player_id", "payer"), "player_id")
-    out = buyers.groupBy("payer").agg(F.count("*").alias("all_players"), F.sum("_ords").alias("_ords"),
-                                      F.sum("_amount").alias("_amount"))
-    return out.select("payer", "all_players", ratio(F.col("_ords"), F.col("all_players")).alias("avg_ords_player"),
-                      ratio(F.col("_amount"), F.col("all_players")).alias("avg_amount_player"))
+    return per_entity_metrics(players, purchases.where(positive()), "player_id", "amount", ["payer"], base="active",
+                              names=("all_players", "avg_ords_player", "avg_amount_player"))
 
 
 def item_popularity(items: DataFrame, purchases: DataFrame, players: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import add_whole_days, label_ranges, percent, ratio, round_half_up
-from ...operators import Bound, exact_percentiles, percentile_bounds, quantile_tiers, trim_outliers, with_row
+from ...operators import (Bound, exact_percentiles, numeric_profile, open_close_by_month, percentile_bounds,
+                          quantile_tiers, trim_outliers)
 from ...sources import Tables
-from .._common import one_row
 
 METRO_ID = "6X8I"
 METRO_LABEL = "Санкт-Петербург"  # Saint Petersburg
@@ -63,15 +63,11 @@ def in_period(years: tuple[int, int] = PERIOD) -> Column:
     return (d >= F.lit(dt.date(years[0], 1, 1))) & (d < F.lit(dt.date(years[1] + 1, 1, 1)))
 
 
-def _stats(df: DataFrame, value: str, names: tuple[str, str, str]) -> DataFrame:
-    return df.agg(F.min(value).alias(names[0]), F.max(value).alias(names[1]),
-                  round_half_up(F.avg(value), 2).alias(names[2]))
-
-
-def _cont(df: DataFrame, value: str, ps: list[float], names: list[str]) -> DataFrame:
-    long = exact_percentiles(df, value, ps, method="cont")
-    wide = long.agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n) for p, n in zip(ps, names)])
-    return one_row(wide, names)
+def _extremes_mean_median(df: DataFrame, value: str, names: tuple[str, str, str]) -> DataFrame:
+    """Minimum, maximum, mean (2 places) and interpolated median of ``value``."""
+    profile = numeric_profile(df, value, percentiles=[0.5], names=["mediana"])
+    return profile.select(F.col("min").alias(names[0]), F.col("max").alias(names[1]),
+                          round_half_up(F.col("mean"), 2).alias(names[2]), "mediana")
 
 
 # --- bounds and trimming ---------------------------------------------------------------
@@ -98,8 +94,7 @@ def settlement_types(flats: DataFrame) -> DataFrame:
 
 
 def exposure_profile(listings: DataFrame) -> DataFrame:
-    stats = _stats(listings, "days_exposition", ("min_days", "max_days", "avg_days"))
-    return with_row(stats, _cont(listings, "days_exposition", [0.5], ["mediana"]))
+    return _extremes_mean_median(listings, "days_exposition", ("min_days", "max_days", "avg_days"))
 
 
 def closed_share(listings: DataFrame) -> DataFrame:
@@ -113,15 +108,14 @@ def metro_share(flats: DataFrame, metro_id: str = METRO_ID) -> DataFrame:
 def unit_price_profile(flats: DataFrame, listings: DataFrame) -> DataFrame:
     priced = flats.select("flat_id", "total_area").join(listings.select("flat_id", "last_price"), "flat_id", "left") \
         .select(unit_price().alias("_ppm"))
-    stats = _stats(priced, "_ppm", ("min_price", "max_price", "avg_price"))
-    return with_row(stats, _cont(priced, "_ppm", [0.5], ["mediana"]))
+    return _extremes_mean_median(priced, "_ppm", ("min_price", "max_price", "avg_price"))
 
 
 def area_profile(flats: DataFrame) -> DataFrame:
-    stats = _stats(flats, "total_area", ("min_area", "max_area", "avg_area"))
-    pct = _cont(flats, "total_area", [0.5, 0.99], ["mediana", "_p99"])
-    return with_row(stats, pct).select("min_area", "max_area", "avg_area", "mediana",
-                                       round_half_up(F.col("_p99"), 1).alias("perc_99"))
+    profile = numeric_profile(flats, "total_area", percentiles=[0.5, 0.99], names=["mediana", "_p99"])
+    return profile.select(F.col("min").alias("min_area"), F.col("max").alias("max_area"),
+                          round_half_up(F.col("mean"), 2).alias("avg_area"), "mediana",
+                          round_half_up(F.col("_p99"), 1).alias("perc_99"))
 
 
 def _trimmed_listings(flats: DataFrame, listings: DataFrame, years: tuple[int, int]) -> DataFrame:
@@ -153,16 +147,9 @@ def seasonality(flats: DataFrame, listings: DataFrame, years: tuple[int, int] =
     from that table of at most 13 x 12 rows.
     """
     rows = _trimmed_listings(flats, listings, years)
-    end = add_whole_days(F.col("first_day_exposition"), F.col("days_exposition"))
-    by_pair = rows.groupBy(F.month("first_day_exposition").alias("_open"), F.month(end).alias("_close")).agg(
-        F.count("*").alias("_n"), F.sum(unit_price()).alias("_ppm_sum"), F.count(unit_price()).alias("_ppm_n"),
-        F.sum("total_area").alias("_area_sum"), F.count("total_area").alias("_area_n"))
-    opened = by_pair.groupBy(F.col("_open").alias("month")).agg(
-        F.sum("_n").alias("count_ads"), ratio(F.sum("_ppm_sum"), F.sum("_ppm_n")).alias("avg_price"),
-        ratio(F.sum("_area_sum"), F.sum("_area_n")).alias("avg_area"))
-    closed = by_pair.where(F.col("_close").isNotNull()).groupBy(F.col("_close").alias("month")) \
-        .agg(F.sum("_n").alias("count_end_ads"))
-    out = opened.join(closed, "month", "left")
+    out = open_close_by_month(rows, "first_day_exposition", "days_exposition",
+                              {"avg_price": unit_price(), "avg_area": F.col("total_area")})
+    out = out.withColumnsRenamed({"opened": "count_ads", "closed": "count_end_ads"})
     return out.select(F.col("month").cast("int").alias("month"), F.col("count_ads").cast("long").alias("count_ads"),
                       F.col("count_end_ads").cast("long").alias("count_end_ads"),
                       round_half_up(ratio(F.col("count_ads"), F.col("count_end_ads")), 2).alias("diff"),
@@ -230,11 +217,9 @@ def listings_active_by_month(listings: DataFrame) -> DataFrame:
 
 def exposure_by_rooms(flats: DataFrame, listings: DataFrame) -> DataFrame:
     rows = listings.where(F.col("days_exposition").isNotNull()).join(flats.select("flat_id", "rooms"), "flat_id")
-    base = rows.groupBy("rooms").agg(F.count("*").alias("closed_listings"), F.avg("days_exposition").alias("avg_days"))
-    med = exact_percentiles(rows, "days_exposition", [0.5], by=["rooms"], method="cont") \
-        .select(F.col("rooms").alias("_r"), F.col("value").alias("median_days"))
-    return base.join(med, F.col("rooms").eqNullSafe(F.col("_r")), "left") \
-        .select("rooms", "closed_listings", "median_days", "avg_days")
+    profile = numeric_profile(rows, "days_exposition", by=["rooms"], percentiles=[0.5], names=["median_days"])
+    return profile.select("rooms", F.col("rows").alias("closed_listings"), "median_days",
+                          F.col("mean").alias("avg_days"))
 
 
 def metro_vs_region_yearly(flats: DataFrame, listings: DataFrame, metro_id: str = METRO_ID) -> DataFrame:
