@@ -126,6 +126,22 @@ def student_course_progress(enrolments: DataFrame, submissions: DataFrame, links
                       ratio(F.col("homework_done"), F.col("homework_total")).alias("completion"))
 
 
+def course_completion_funnel(enrolments: DataFrame, submissions: DataFrame, links: DataFrame) -> DataFrame:
+    """Per course with enrolments: homework available, students enrolled, and those who
+    submitted any, at least half and all of the course's homework.
+
+    Built on the per-(student, course) progress, so each stage counts distinct
+    homework linked to the course; a course without homework has nobody at half or all.
+    """
+    progress = student_course_progress(enrolments, submissions, links)
+    total, done = F.col("homework_total"), F.col("homework_done")
+    return progress.groupBy("course_id").agg(
+        F.max(total).alias("homework_available"), F.count("*").alias("enrolled"),
+        F.count_if(done > 0).alias("submitted_any"),
+        F.count_if((total > 0) & (done * 2 >= total)).alias("submitted_half"),
+        F.count_if((total > 0) & (done >= total)).alias("submitted_all"))
+
+
 def monthly_enrolments_by_course_type(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
     rows = enrolments.distinct().join(courses.select("course_id", "course_type"), "course_id", "left")
     return rows.groupBy(month_start(F.col("created_at")).alias("month"), "course_type").agg(
@@ -210,6 +226,11 @@ def student_course_progress_job(spark, data_dir):
     return student_course_progress(t.enrolments, t.distinct("homework_done"), t.homework_links)
 
 
+def course_completion_funnel_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return course_completion_funnel(t.enrolments, t.distinct("homework_done"), t.homework_links)
+
+
 def monthly_enrolments_by_course_type_job(spark, data_dir):
     t = _t(spark, data_dir)
     return monthly_enrolments_by_course_type(t.enrolments, t.courses)

@@ -248,6 +248,27 @@ def registration_cohort_conversion(players: DataFrame, purchases: DataFrame) ->
     return out.withColumn("conversion", ratio(F.col("buyers"), F.col("players")))
 
 
+def retention_by_cohort(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per registration month and months since it: the cohort's players, those of them
+    with a positive purchase in that month, and their share.
+
+    Purchases are first reduced to distinct (player, month) pairs with map-side partial
+    aggregation, so the hottest player reaches the join as at most one row per month and
+    copies of a purchase need no separate removal. Negative offsets are purchases dated
+    before the registration month; purchases of unknown players are ignored.
+    """
+    active = purchases.where(positive()).select(
+        "player_id", month_start(F.col("purchased_at")).alias("_month")).distinct()
+    cohorts = players.select("player_id", month_start(F.col("registered_at")).alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_players"))
+    since = (F.lit(12) * (F.year("_month") - F.year("cohort_month")) + F.month("_month") - F.month("cohort_month"))
+    per_offset = active.join(cohorts, "player_id").groupBy("cohort_month", since.cast("int").alias("months_since")) \
+        .agg(F.count("*").alias("active_players"))
+    out = per_offset.join(sizes, "cohort_month")
+    return out.select("cohort_month", "months_since", "cohort_players", "active_players",
+                      ratio(F.col("active_players"), F.col("cohort_players")).alias("retention"))
+
+
 def refund_rate_by_item(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Per catalogue item: positive sales, refunds and refunds as a share of sales."""
     negative = F.col("amount") < 0
@@ -507,6 +528,11 @@ def registration_cohort_conversion_job(spark, data_dir):
     return registration_cohort_conversion(t.players, t.distinct("purchases", positive()))
 
 
+def player_retention_by_cohort_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return retention_by_cohort(t.players, t.purchases)
+
+
 def refund_rate_by_item_job(spark, data_dir):
     t = _t(spark, data_dir)
     return refund_rate_by_item(t.distinct("purchases"), t.game_items)

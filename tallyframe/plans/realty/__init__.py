@@ -57,6 +57,20 @@ def metro_or_region(metro_id: str = METRO_ID) -> Column:
     return F.when(F.col("city_id") == metro_id, METRO_LABEL).otherwise(REGION_LABEL)
 
 
+# Price per square metre bands: upper bounds (exclusive) and labels; the last band is open.
+PRICE_BANDS = [(50_000, "under 50k"), (75_000, "50k to 75k"), (100_000, "75k to 100k"),
+               (150_000, "100k to 150k"), (None, "150k and more")]
+
+
+def price_band(ppm: Column, bands: list[tuple[float | None, str]] = PRICE_BANDS) -> Column:
+    """Label of the half-open band holding ``ppm``; NULL for a NULL price."""
+    expr = None
+    for upper, label in bands:
+        cond = ppm.isNotNull() if upper is None else ppm < upper
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
 def in_period(years: tuple[int, int] = PERIOD) -> Column:
     """First published in the given years inclusive, as a plain range the scan can push down."""
     d = F.col("first_day_exposition")
@@ -215,6 +229,28 @@ def listings_active_by_month(listings: DataFrame) -> DataFrame:
                        F.col("opened").cast("long").alias("opened"), F.col("closed").cast("long").alias("closed"))
 
 
+def price_bands(flats: DataFrame, listings: DataFrame, towns: DataFrame, metro_id: str = METRO_ID,
+                bands: list[tuple[float | None, str]] = PRICE_BANDS) -> DataFrame:
+    """Per metro or region, town name and price-per-square-metre band: priced listings,
+    their share of the town's priced listings, and mean unit price and area.
+
+    Listings join their flat (a listing of an unknown flat has no area, so no unit
+    price). The town share is a window over the aggregated rows, a few per town.
+    """
+    priced = listings.select("flat_id", "last_price").join(
+        flats.select("flat_id", "city_id", "total_area"), "flat_id") \
+        .withColumn("_ppm", unit_price()).where(F.col("_ppm").isNotNull())
+    named = priced.join(towns, "city_id", "left")
+    out = named.groupBy(metro_or_region(metro_id).alias("name_city"), "city",
+                        price_band(F.col("_ppm"), bands).alias("price_band")).agg(
+        F.count("*").alias("listings"), F.avg("_ppm").alias("avg_unit_price"),
+        F.avg("total_area").alias("avg_area"))
+    town = Window.partitionBy("name_city", "city")
+    return out.select("name_city", "city", "price_band", "listings",
+                      ratio(F.col("listings"), F.sum("listings").over(town)).alias("share_of_town"),
+                      "avg_unit_price", "avg_area")
+
+
 def exposure_by_rooms(flats: DataFrame, listings: DataFrame) -> DataFrame:
     rows = listings.where(F.col("days_exposition").isNotNull()).join(flats.select("flat_id", "rooms"), "flat_id")
     profile = numeric_profile(rows, "days_exposition", by=["rooms"], percentiles=[0.5], names=["median_days"])
@@ -326,6 +362,11 @@ def listings_active_by_month_job(spark, data_dir):
     return listings_active_by_month(_t(spark, data_dir).distinct("listings"))
 
 
+def price_bands_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return price_bands(t.flats, t.distinct("listings"), t.towns)
+
+
 def exposure_by_rooms_job(spark, data_dir):
     t = _t(spark, data_dir)
     return exposure_by_rooms(t.flats, t.distinct("listings"))

@@ -163,3 +163,42 @@ def test_reports_on_empty_input(spark):
     flats, listings = frame(spark, "flats", []), frame(spark, "listings", [])
     assert tuple(realty.flat_outlier_bounds(flats).first()) == (None,) * 5
     assert realty.exposure_segments(flats, listings).count() == 0
+
+
+def test_retention_counts_each_player_once_per_month(spark):
+    players = frame(spark, "players", [(1, 0, 1, dt.datetime(2024, 1, 15)), (2, 0, 1, dt.datetime(2024, 1, 2))])
+    purchases = frame(spark, "purchases", [
+        buy(1, 1, 10, dt.datetime(2024, 1, 20)), buy(2, 1, 10, dt.datetime(2024, 1, 21)),
+        buy(3, 1, 5, dt.datetime(2024, 3, 1)), buy(4, 2, -3, dt.datetime(2024, 3, 2)),
+        buy(5, 1, 1, dt.datetime(2023, 12, 31)), buy(6, 9, 7, dt.datetime(2024, 1, 20))])
+    got = {r.months_since: (r.cohort_players, r.active_players, r.retention)
+           for r in game.retention_by_cohort(players, purchases).collect()}
+    # the refund (player 2) and the unknown player 9 are not activity; December is one month early
+    assert got == {0: (2, 1, 0.5), 2: (2, 1, 0.5), -1: (2, 1, 0.5)}
+
+
+def test_completion_funnel_stages(spark):
+    links = frame(spark, "homework_links", [(10, 1, 1), (10, 2, 1), (11, 3, 1), (12, 4, 1), (20, 5, 2)])
+    enrolments = frame(spark, "enrolments", [(s, 1, 1, D) for s in (1, 2, 3, 4)] + [(1, 1, 1, D), (5, 3, 1, D)])
+    done = frame(spark, "homework_done", [
+        (1, 1, 10, D), (2, 1, 11, D), (3, 1, 12, D), (4, 2, 10, D), (5, 2, 10, D),
+        (6, 4, 11, D), (7, 4, 12, D), (8, 3, 20, D)])
+    got = {r.course_id: tuple(r)[1:] for r in education.course_completion_funnel(enrolments, done, links).collect()}
+    # course 1: homework 10, 11, 12; student 2 did one of three twice, student 3 only another course's
+    # homework; course 3 has no homework, so nobody reaches half or all of it
+    assert got == {1: (3, 4, 3, 2, 1), 3: (0, 1, 0, 0, 0)}
+
+
+def test_price_bands_are_half_open(spark):
+    flats = frame(spark, "flats", [_flat(1, "A", 10.0), _flat(2, "A", 10.0), _flat(3, "A", 0.0), _flat(4, None, 10.0),
+                                   _flat(5, "A", 10.0)])
+    listings = frame(spark, "listings", [
+        (1, dt.date(2016, 1, 1), None, Decimal("500000")), (2, dt.date(2016, 1, 1), None, Decimal("499999.99")),
+        (3, dt.date(2016, 1, 1), None, Decimal("100")), (4, dt.date(2016, 1, 1), None, Decimal("2000000")),
+        (5, dt.date(2016, 1, 1), None, None)])
+    towns = frame(spark, "towns", [("A", "Alpha")])
+    got = {(r.city, r.price_band): (r.listings, r.share_of_town)
+           for r in realty.price_bands(flats, listings, towns).collect()}
+    # a zero area or a missing price has no unit price; exactly 50 000 opens the second band
+    assert got == {("Alpha", "50k to 75k"): (1, 0.5), ("Alpha", "under 50k"): (1, 0.5),
+                   (None, "150k and more"): (1, 1.0)}

@@ -20,6 +20,7 @@ JOBS = {
     else (lambda spark, folder: education.enrolments_current(education.Tables(spark, folder).enrolments)),
     "course_engagement": education.course_engagement_job,
     "student_course_progress": education.student_course_progress_job,
+    "course_completion_funnel": education.course_completion_funnel_job,
     "monthly_enrolments_by_course_type": education.monthly_enrolments_by_course_type_job,
     "homework_weekly_activity": education.homework_weekly_activity_job,
     "submissions_before_enrolment": education.submissions_before_enrolment_job,
