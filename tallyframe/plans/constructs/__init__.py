@@ -233,9 +233,13 @@ def race_share_of_players(spark, data_dir):
 
 
 def enrolment_rows_per_pair(spark, data_dir):
-    enrolments = _t(spark, data_dir).enrolments
-    w = Window.partitionBy("student_id", "course_id")
-    return enrolments.select("student_id", "course_id", "created_at", F.count("created_at").over(w).alias("pair_rows"))
+    """Each enrolment row with the row count of its (student, course) pair; equal to a count
+    over a window partitioned by the pair, computed as an aggregate joined back so that a
+    pair holding many rows is split by adaptive skew handling instead of filling one task."""
+    enrolments = _t(spark, data_dir).enrolments.select("student_id", "course_id", "created_at")
+    counts = enrolments.groupBy("student_id", "course_id").agg(F.count("created_at").alias("pair_rows"))
+    return enrolments.join(counts, ["student_id", "course_id"]).select("student_id", "course_id", "created_at",
+                                                                      "pair_rows")
 
 
 def purchases_with_player_mean(spark, data_dir):
