@@ -41,12 +41,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, checked: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema, after checking the
-    file's own footer schema against it (a metadata read, no data scan)."""
+    file's own footer schema against it (a metadata read, no data scan).
+
+    ``checked`` skips the footer check for a table already checked in this job.
+    """
     declared = schema if schema is not None else SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    if not checked:
+        check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -70,9 +74,13 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._checked: set[str] = set()
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """A fresh read of the table; its footer schema is checked on the first read only."""
+        df = read_table(self.spark, self.data_dir, name, checked=name in self._checked)
+        self._checked.add(name)
+        return df
 
     def distinct(self, name: str, where: Column | None = None) -> DataFrame:
         """The table with exact repeats removed, keeping only rows matching ``where``.

@@ -83,9 +83,10 @@ def _hourly_batch(store_dir: str, result_dir: str):
                             F.date_trunc("hour", F.col("purchased_at")).alias("hour")) \
             .withColumn("day", F.col("hour").cast("date")) \
             .withColumn("month", F.trunc("day", "month")).withColumn("batch_id", F.lit(batch_id))
-        # 1. Keep the batch's rows, one file per month; a replay of this batch id rewrites
-        #    only its own partitions.
-        rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # 1. Keep the batch's rows under its month and batch id; a replay of this batch id
+        #    rewrites only its own partitions. Each task writes its own rows, so a batch that
+        #    falls in one month is not funnelled through one task.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("month", "batch_id").parquet(store_dir)
         # 2. Recompute every hour of the days this batch touched, from all rows kept so far
         #    (the store is pruned to the touched months), and replace only those days.
