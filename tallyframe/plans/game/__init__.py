@@ -269,6 +269,35 @@ def retention_by_cohort(players: DataFrame, purchases: DataFrame) -> DataFrame:
                       ratio(F.col("active_players"), F.col("cohort_players")).alias("retention"))
 
 
+def cohort_revenue_curve(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per registration month and months since it: the cohort's players, its purchases
+    and net revenue in that month, the cohort's cumulative net revenue up to that month,
+    and that cumulative revenue per cohort player (the lifetime-value curve).
+
+    ``purchases`` must hold each transaction once. They are reduced to one row per
+    (player, month) with map-side partial aggregation before meeting the players, so the
+    hottest player reaches the join as at most one row per month. The running total is a
+    window over the per-(cohort, offset) summary, a few rows per cohort. Net revenue sums
+    the non-NULL amounts, refunds included (0 when none). Negative offsets are purchases
+    dated before the registration month; purchases of unknown players are ignored.
+    """
+    per_player = purchases.groupBy("player_id", month_start(F.col("purchased_at")).alias("_month")).agg(
+        F.count("*").alias("_n"), F.sum("amount").alias("_amount"))
+    cohorts = players.select("player_id", month_start(F.col("registered_at")).alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_players"))
+    since = F.lit(12) * (F.year("_month") - F.year("cohort_month")) + F.month("_month") - F.month("cohort_month")
+    per_offset = per_player.join(cohorts, "player_id").groupBy("cohort_month", since.cast("int").alias("months_since")) \
+        .agg(F.sum("_n").alias("purchases"),
+             F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(28,2)").alias("net_revenue"))
+    running = Window.partitionBy("cohort_month").orderBy("months_since") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = F.sum("net_revenue").over(running).cast("decimal(28,2)")
+    out = per_offset.join(sizes, "cohort_month").withColumn("cumulative_revenue", cumulative)
+    return out.select("cohort_month", "months_since", "cohort_players", "purchases", "net_revenue",
+                      "cumulative_revenue",
+                      ratio(F.col("cumulative_revenue"), F.col("cohort_players")).alias("revenue_per_player"))
+
+
 def refund_rate_by_item(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Per catalogue item: positive sales, refunds and refunds as a share of sales."""
     negative = F.col("amount") < 0
@@ -533,6 +562,11 @@ def player_retention_by_cohort_job(spark, data_dir):
     return retention_by_cohort(t.players, t.purchases)
 
 
+def cohort_revenue_curve_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return cohort_revenue_curve(t.players, t.distinct("purchases"))
+
+
 def refund_rate_by_item_job(spark, data_dir):
     t = _t(spark, data_dir)
     return refund_rate_by_item(t.distinct("purchases"), t.game_items)
