@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions import calendar_months, full_month_field, iso_week_monday, month_start, normalise_name, parse_iso_date, ratio
+from ...operators import numeric_profile
 from ...sources import Tables, read_written, write_table
 
 CATALOG_COLUMNS = ["id_course", "course", "subject", "type_subjects", "course_type", "date_start_courses"]
@@ -164,6 +165,32 @@ def submissions_before_enrolment(submissions: DataFrame, links: DataFrame, enrol
     return out.select("submission_id", "course_id", "student_id", "submitted_at", "first_enrolled_at")
 
 
+def time_to_first_homework(enrolments: DataFrame, submissions: DataFrame, links: DataFrame) -> DataFrame:
+    """Per enrolled course: students enrolled, students who submitted homework of the
+    course at or after their first enrolment in it, and the exact interpolated median and
+    the mean of whole calendar days from that first enrolment to the first such submission.
+
+    Enrolments are reduced to one first date per (student, course) before submissions
+    meet them, and the median comes from days counted per (course, days), so the course
+    holding a large share of the students is never gathered into one task. The first
+    enrolment and the first submission are minima, which repeated rows cannot change.
+    """
+    first = enrolments.groupBy("student_id", "course_id").agg(F.min("created_at").alias("_enrolled_at"))
+    linked = submissions.select("student_id", "homework_id", "submitted_at").join(
+        links.where(F.col("course_id").isNotNull()).select("homework_id", "course_id").distinct(), "homework_id")
+    done = linked.join(first, ["student_id", "course_id"]).where(F.col("submitted_at") >= F.col("_enrolled_at")) \
+        .groupBy("student_id", "course_id", "_enrolled_at").agg(F.min("submitted_at").alias("_done_at"))
+    days = done.select("course_id", F.datediff(F.col("_done_at").cast("date"), F.col("_enrolled_at").cast("date"))
+                       .alias("days"))
+    profile = numeric_profile(days, "days", by=["course_id"], percentiles=[0.5], names=["median_days"])
+    enrolled = first.groupBy("course_id").agg(F.count("*").alias("enrolled_students"))
+    out = enrolled.join(profile.select("course_id", F.col("count").alias("submitting_students"), "median_days",
+                                       F.col("mean").alias("avg_days")), "course_id", "left")
+    return out.select("course_id", "enrolled_students",
+                      F.coalesce("submitting_students", F.lit(0)).alias("submitting_students"),
+                      F.col("median_days").cast("double").alias("median_days"), "avg_days")
+
+
 def student_surname_groups(students: DataFrame) -> DataFrame:
     """Groups of two or more students sharing a normalised surname and a city."""
     named = students.withColumn("norm_name", normalise_name(F.col("last_name"))).where(F.col("norm_name").isNotNull())
@@ -245,6 +272,11 @@ def submissions_before_enrolment_job(spark, data_dir):
     return submissions_before_enrolment(t.distinct("homework_done"), t.homework_links, t.enrolments)
 
 
+def time_to_first_homework_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return time_to_first_homework(t.enrolments, t.homework_done, t.homework_links)
+
+
 def student_surname_groups_job(spark, data_dir):
     return student_surname_groups(_t(spark, data_dir).students)
 

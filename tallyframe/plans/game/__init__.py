@@ -298,6 +298,23 @@ def cohort_revenue_curve(players: DataFrame, purchases: DataFrame) -> DataFrame:
                       ratio(F.col("cumulative_revenue"), F.col("cohort_players")).alias("revenue_per_player"))
 
 
+def item_repeat_buyers(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item code with positive sales: its name (NULL for a code missing from the
+    catalogue), positive sales, distinct buyers, buyers with two or more positive purchases
+    of it, and their share of its buyers.
+
+    ``purchases`` must hold each transaction once. Sales are counted per (item, player)
+    with map-side partial aggregation, so the per-item step sees one row per buyer.
+    """
+    per_buyer = purchases.where(positive() & F.col("item_code").isNotNull()) \
+        .groupBy("item_code", "player_id").agg(F.count("*").alias("_n"))
+    per_item = per_buyer.groupBy("item_code").agg(
+        F.sum("_n").alias("sales"), F.count("*").alias("buyers"), F.count_if(F.col("_n") >= 2).alias("repeat_buyers"))
+    out = per_item.join(items.select("item_code", "item_name"), "item_code", "left")
+    return out.select("item_code", "item_name", "sales", "buyers", "repeat_buyers",
+                      ratio(F.col("repeat_buyers"), F.col("buyers")).alias("repeat_share"))
+
+
 def refund_rate_by_item(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Per catalogue item: positive sales, refunds and refunds as a share of sales."""
     negative = F.col("amount") < 0
@@ -567,6 +584,11 @@ def cohort_revenue_curve_job(spark, data_dir):
     return cohort_revenue_curve(t.players, t.distinct("purchases"))
 
 
+def item_repeat_buyers_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return item_repeat_buyers(t.distinct("purchases", positive()), t.game_items)
+
+
 def refund_rate_by_item_job(spark, data_dir):
     t = _t(spark, data_dir)
     return refund_rate_by_item(t.distinct("purchases"), t.game_items)

@@ -24,6 +24,7 @@ JOBS = {
     "monthly_enrolments_by_course_type": education.monthly_enrolments_by_course_type_job,
     "homework_weekly_activity": education.homework_weekly_activity_job,
     "submissions_before_enrolment": education.submissions_before_enrolment_job,
+    "time_to_first_homework": education.time_to_first_homework_job,
     "student_surname_groups": education.student_surname_groups_job,
 }
 

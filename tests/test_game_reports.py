@@ -27,6 +27,7 @@ JOBS = {
     "registration_cohort_conversion": game.registration_cohort_conversion_job,
     "player_retention_by_cohort": game.player_retention_by_cohort_job,
     "cohort_revenue_curve": game.cohort_revenue_curve_job,
+    "item_repeat_buyers": game.item_repeat_buyers_job,
     "refund_rate_by_item": game.refund_rate_by_item_job,
     "late_arrival_profile": game.late_arrival_profile_job,
     "payer_flag_consistency": game.payer_flag_consistency_job,
