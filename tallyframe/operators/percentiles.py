@@ -42,23 +42,29 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: list[float], by: list[str] | tuple = (),
-                      method: str = "disc", out: str = "value", weight: str | None = None) -> DataFrame:
+                      method: str = "disc", out: str = "value", weight: str | None = None,
+                      counted: bool = False) -> DataFrame:
     """One row per (group, p) for groups with at least one non-NULL ``value``.
 
     ``weight`` names a column of row multiplicities, for input already counted per value.
+    ``counted`` says the input already holds one row per (group, value), with its
+    multiplicity in ``weight``, and is stored (checkpointed or written) by the caller.
 
     Columns: the ``by`` columns, ``p`` (double), ``n`` (non-NULL values of the group) and
     ``out``: the discrete percentile (same type as ``value``) or the interpolated one
     (double).
     """
     by = list(by)
-    mult = F.sum(F.col(weight)) if weight else F.count("*")
-    counted = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(mult.alias("_c"))
-    # The counted values feed the range sizing, the group summary and the ranking; writing
-    # them once to the shared checkpoint folder keeps the upstream from running each time
-    # and cuts the lineage a lost executor would otherwise replay.
-    ensure_checkpoint_dir(df.sparkSession)
-    counted = counted.checkpoint(eager=True)
+    if counted:
+        counted = df.where(F.col(value).isNotNull()).select(*by, value, F.col(weight).alias("_c"))
+    else:
+        mult = F.sum(F.col(weight)) if weight else F.count("*")
+        counted = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(mult.alias("_c"))
+        # The counted values feed the range sizing, the group summary and the ranking;
+        # writing them once to the shared checkpoint folder keeps the upstream from running
+        # each time and cuts the lineage a lost executor would otherwise replay.
+        ensure_checkpoint_dir(df.sparkSession)
+        counted = counted.checkpoint(eager=True)
     ranked, n_counted = global_prefix(counted, by + [value], weight="_c")
     # Group sizes and the rows before each group come from a per-group summary (never
     # more rows than the counted values), so the ranked values are computed once and only
@@ -101,10 +107,11 @@ def exact_percentiles(df: DataFrame, value: str, ps: list[float], by: list[str]
 
 
 def percentiles_wide(df: DataFrame, value: str, ps: list[float], by: list[str] | tuple = (),
-                     method: str = "disc", names: list[str] | None = None) -> DataFrame:
+                     method: str = "disc", names: list[str] | None = None, weight: str | None = None,
+                     counted: bool = False) -> DataFrame:
     """The same percentiles pivoted to one row per group, one column per p."""
     by = list(by)
-    long = exact_percentiles(df, value, ps, by, method)
+    long = exact_percentiles(df, value, ps, by, method, weight=weight, counted=counted)
     names = names or [f"p{p}" for p in ps]
     aggs = [F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(name) for p, name in zip(ps, names)]
     return long.groupBy(*by).agg(*aggs)
