@@ -251,6 +251,23 @@ def price_bands(flats: DataFrame, listings: DataFrame, towns: DataFrame, metro_i
                       "avg_unit_price", "avg_area")
 
 
+def town_unit_price_spread(flats: DataFrame, listings: DataFrame, towns: DataFrame) -> DataFrame:
+    """Per town name (NULL for a flat of no known town): priced listings and the exact
+    interpolated quartiles of price per square metre, with the interquartile range, the
+    spread a valuation uses to tell a uniform market from a mixed one.
+
+    ``listings`` must hold each listing once. The quartiles are ranked from unit prices
+    counted per (town, value), range-split, so the metro's large share of all listings
+    is not gathered into one task.
+    """
+    rows = listings.select("flat_id", "last_price").join(flats.select("flat_id", "city_id", "total_area"), "flat_id") \
+        .join(towns, "city_id", "left").select("city", unit_price().alias("_ppm")).where(F.col("_ppm").isNotNull())
+    profile = numeric_profile(rows, "_ppm", by=["city"], percentiles=[0.25, 0.5, 0.75],
+                              names=["q1_price", "median_price", "q3_price"])
+    return profile.select("city", F.col("count").alias("priced_listings"), "q1_price", "median_price", "q3_price",
+                          (F.col("q3_price") - F.col("q1_price")).alias("iqr_price"))
+
+
 def exposure_by_rooms(flats: DataFrame, listings: DataFrame) -> DataFrame:
     rows = listings.where(F.col("days_exposition").isNotNull()).join(flats.select("flat_id", "rooms"), "flat_id")
     profile = numeric_profile(rows, "days_exposition", by=["rooms"], percentiles=[0.5], names=["median_days"])
@@ -381,6 +398,11 @@ def flats_quality_profile_job(spark, data_dir):
     return flats_quality_profile(_t(spark, data_dir).flats)
 
 
+def town_unit_price_spread_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return town_unit_price_spread(t.flats, t.distinct("listings"), t.towns)
+
+
 def approx_unit_price_median_by_town_job(spark, data_dir):
     t = _t(spark, data_dir)
     return approx_unit_price_median_by_town(t.flats, t.distinct("listings"), t.towns)

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyframe.operators.ordering import ROWS_PER_BUCKET_CONF
-from tallyframe.plans import game, realty
+from tallyframe.plans import education, game, realty
 from tallyframe.plans.sql import reference_sql
 
 from .conftest import data_dir
@@ -18,6 +18,9 @@ JOBS = {
     ("realty", "flat_outlier_bounds"): realty.flat_outlier_bounds_job,
     ("realty", "town_yearly_price_index"): realty.town_yearly_price_index_job,
     ("realty", "exposure_profile"): realty.exposure_profile_job,
+    ("realty", "town_unit_price_spread"): realty.town_unit_price_spread_job,
+    ("realty", "unit_price_profile"): realty.unit_price_profile_job,
+    ("education", "time_to_first_homework"): education.time_to_first_homework_job,
 }
 
 
