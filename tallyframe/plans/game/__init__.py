@@ -27,18 +27,25 @@ PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 # --- the monetisation report --------------------------------------------------------
 
 def payer_share(players: DataFrame) -> DataFrame:
-    """All players, paying players and the paying share (a fraction)."""
-    out = players.agg(F.count_distinct("player_id").alias("all_players"),
-                      F.count_distinct(F.when(F.col("payer") == 1, F.col("player_id"))).alias("payer_players"))
+    """All players, paying players and the paying share (a fraction).
+
+    ``player_id`` is the key of ``players``, so distinct players are rows: one partial
+    aggregate, with no distinct-value shuffle.
+    """
+    out = players.agg(F.count("*").alias("all_players"), F.count_if(F.col("payer") == 1).alias("payer_players"))
     return out.withColumn("counts", ratio(F.col("payer_players"), F.col("all_players")))
 
 
 def buyer_share_by_race(players: DataFrame, purchases: DataFrame, races: DataFrame) -> DataFrame:
-    """Per race name: players with any purchase row, all players and their ratio."""
+    """Per race name: players with any purchase row, all players and their ratio.
+
+    ``player_id`` keys ``players`` and ``race_id`` keys ``races``, and purchases are reduced
+    to one marker row per player, so no join repeats a player and distinct players are
+    rows.
+    """
     named = race_names(players, races).join(key_marker(purchases, "player_id"), "player_id", "left")
-    out = named.groupBy("race").agg(
-        F.count_distinct(F.when(F.col("_has"), F.col("player_id"))).alias("all_players_events"),
-        F.count_distinct("player_id").alias("all_players"))
+    out = named.groupBy("race").agg(F.count_if(F.col("_has").isNotNull()).alias("all_players_events"),
+                                    F.count("*").alias("all_players"))
     return out.withColumn("counts", ratio(F.col("all_players_events"), F.col("all_players")))
 
 
