@@ -6,7 +6,9 @@ ordered key space into ranges of roughly equal row counts, work inside each rang
 parallel, and stitch ranges together with small per-range summaries:
 
 * ``add_range_bucket`` tags rows with the index of their key range. Range boundaries come
-  from a bounded sample, so a hot key is itself split across ranges.
+  from a bounded sample, so a hot key is itself split across ranges. A few ranges are
+  found with an inline binary search over the sampled bounds; many ranges use Spark's
+  range partitioner, whose partition numbers follow the key order.
 * ``global_prefix`` gives each row the exclusive running total of a weight in the global
   order (with weight 1, its 0-based position).
 * ``key_scan`` gives each row its 1-based position within its key and the previous row's
@@ -29,7 +31,10 @@ from ..session import ensure_checkpoint_dir
 
 ROWS_PER_BUCKET_CONF = "spark.tallyframe.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 65_536
+# Up to this many ranges the bounds are inlined as a binary search (it stays small enough
+# for whole-stage code generation); beyond it Spark's range partitioner assigns ranges.
+INLINE_BUCKETS = 64
 SAMPLE_PER_BUCKET = 32
 BUCKET = "_bucket"
 
@@ -78,6 +83,12 @@ def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = N
     wanted = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(target, 1))))
     if wanted == 1:
         return Bucketed(df.withColumn(BUCKET, F.lit(0)), n_rows, 1)
+    if wanted > INLINE_BUCKETS:
+        # Spark samples the keys itself (a bounded sample per input partition), searches
+        # the bounds in compiled code and numbers partitions in ascending key order, NULLs
+        # first. An explicit partition count keeps adaptive execution from merging them.
+        ranged = df.repartitionByRange(wanted, *[F.col(k).asc_nulls_first() for k in keys])
+        return Bucketed(ranged.withColumn(BUCKET, F.spark_partition_id()), n_rows, wanted)
     fraction = min(1.0, SAMPLE_PER_BUCKET * wanted / n_rows)
     # Bounded sample: about SAMPLE_PER_BUCKET rows per range, at most a few thousand keys.
     sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()

@@ -14,9 +14,11 @@ from tallyframe.operators import exact_percentiles, global_prefix, key_scan, qua
 from tallyframe.operators.ordering import ROWS_PER_BUCKET_CONF
 
 
-@pytest.fixture
-def tiny_ranges(spark):
-    spark.conf.set(ROWS_PER_BUCKET_CONF, "37")
+@pytest.fixture(params=["37", "7"], ids=["inline-bounds", "range-partitioner"])
+def tiny_ranges(spark, request):
+    # 37 rows per range gives a few dozen ranges (inline bounds); 7 gives a few hundred,
+    # which Spark's range partitioner assigns.
+    spark.conf.set(ROWS_PER_BUCKET_CONF, request.param)
     yield
     spark.conf.unset(ROWS_PER_BUCKET_CONF)
 
