@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -80,3 +81,18 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_root(spark).rstrip("/") + "/tallyframe-tables"
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it to the shared folder as Parquet and read it back.
+
+    Later reads start from the files, so a lost executor costs no recomputation, the plan
+    stays short in loops, and Spark knows the table's real size when it picks joins. The
+    files go when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
