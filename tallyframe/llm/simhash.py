@@ -3,20 +3,24 @@
 A fingerprint of 64 bits is cut into three segments of at most 23 bits. The binary Golay
 code covers all 23-bit words: each lies within three bits of exactly one codeword, and those
 at exactly three bits have five more codewords at four. Two words that differ in at most two
-bits always share one of these codewords. Two fingerprints at five or fewer bits leave at
-least two of the three segments with at most two differing bits each, so they share a pair
-of codewords. That pair is the join key; the true distance is checked afterwards.
+bits always share one of these codewords; if they differ in one bit, the codeword nearest to
+one of them is among those near the other.
+
+Of four differing bits, the two least affected segments have at most two. Either one of these
+segments is equal and the other differs in up to two bits, so that the first and a codeword
+of the second are a common key, or both differ in one bit, so that a pair of nearest codewords
+is. The true distance is checked afterwards.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from itertools import combinations, islice
+from itertools import combinations, islice, permutations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
@@ -24,7 +28,7 @@ from .components import connected_components, spanning_links
 
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
-MOST_BITS = 5
+MOST_BITS = 4
 GROUP_ROWS = 1024  # fingerprints of one key that a task compares at once, about
 PAIRS_HELD = 1 << 20
 
@@ -88,17 +92,25 @@ def codeword_indices(words: np.ndarray) -> np.ndarray:
     return np.where(errors < 0, -1, (words[:, None] ^ errors) >> 11)
 
 
-def golay_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All join keys of the fingerprints: positions in ``values``, and keys of 26 bits."""
-    near = [codeword_indices(((values >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64))
-            for at, size in SEGMENTS]
-    rows, keys = [], []
-    for k, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
-        a, b = near[i][:, :, None], near[j][:, None, :]
-        row, x, y = np.nonzero((a >= 0) & (b >= 0))
+def golay_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of the fingerprints: positions in ``values``, keys, and which ones are leading.
+
+    Fingerprints within four bits of each other share a key that is leading for one of them.
+    """
+    segments = [((values >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64) for at, size in SEGMENTS]
+    near = [codeword_indices(x) for x in segments]
+    rows, keys, leading = [], [], []
+    for kind, (i, j) in enumerate(permutations(range(len(SEGMENTS)), 2)):
+        row, y = np.nonzero(near[j] >= 0)
         rows.append(row)
-        keys.append((k << 24) | (near[i][row, x] << 12) | near[j][row, y])
-    return np.concatenate(rows), np.concatenate(keys)
+        keys.append(kind << 40 | segments[i][row] << 12 | near[j][row, y])
+        leading.append(np.ones(len(row), bool))
+        if i < j:
+            row, x, y = np.nonzero((near[i][:, :, None] >= 0) & (near[j][:, None, :] >= 0))
+            rows.append(row)
+            keys.append((kind + 8) << 40 | near[i][row, x] << 12 | near[j][row, y])
+            leading.append((x == 0) & (y == 0))
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(leading)
 
 
 def _keyed(distinct: DataFrame) -> DataFrame:
@@ -107,10 +119,11 @@ def _keyed(distinct: DataFrame) -> DataFrame:
             values = batch.column(0).to_numpy(zero_copy_only=False)
             for at in range(0, len(values), 4096):
                 part = values[at:at + 4096]
-                rows, keys = golay_keys(part.view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(part[rows])], ["key", "simhash"])
+                rows, keys, leading = golay_keys(part.view(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(part[rows]), pa.array(leading)], ["key", "simhash", "leading"])
 
-    return distinct.select("simhash").mapInArrow(run, "key int, simhash long")
+    return distinct.select("simhash").mapInArrow(run, "key long, simhash long, leading boolean")
 
 
 def _links(groups: DataFrame, max_bits: int) -> DataFrame:
@@ -125,7 +138,7 @@ def _links(groups: DataFrame, max_bits: int) -> DataFrame:
             while len(left := left[left + step < ends[left]]):
                 for at in range(0, len(left), PAIRS_HELD):
                     x = left[at:at + PAIRS_HELD]
-                    x = x[np.bitwise_count(values[x] ^ values[x + step]) <= max_bits]
+                    x = x[np.bitwise_count((values[x] ^ values[x + step]).view(np.uint64)) <= max_bits]
                     a, b = np.concatenate([a, values[x]]), np.concatenate([b, values[x + step]])
                     if len(a) > PAIRS_HELD:
                         a, b = spanning_links(a, b)
@@ -145,23 +158,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A row without id stays, and is grouped by its text; repeated rows stay as they are. An
     empty table gives no rows.
 
-    Copies meet in one row per distinct fingerprint before any search. The rows of a frequent
-    key are dealt into groups so that each pair of them still meets in one group, and each
-    task returns a few links per fingerprint instead of all pairs.
+    Copies meet in one row per distinct fingerprint before any search. Keys are shuffled once,
+    and those of one fingerprint alone go. The rows of a frequent key, which Spark counts in a
+    sorted run that can spill, are dealt into groups so that each pair of them still meets in
+    one group. Each task returns a few links per fingerprint instead of all pairs.
     """
     if not 0 <= max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be between 0 and {MOST_BITS}")
     rows = stage_table(fingerprints(docs, id_column, text_column, width))
     distinct = stage_table(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    keyed = _keyed(distinct)
-    counts = stage_table(keyed.groupBy("key").count().where("count > 1")
-                         .select("key", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")))
+    same_key = Window.partitionBy("key")
+    shared = _keyed(distinct).select(
+        "key", "simhash", F.max("leading").over(same_key).alias("leading"), F.min("simhash").over(same_key).alias("lowest"),
+        F.max("simhash").over(same_key).alias("highest"), F.count("*").over(same_key).alias("rows"),
+    ).where("lowest != highest and leading").withColumn("parts", F.ceil(F.col("rows") / GROUP_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("simhash"), F.col("parts")).cast("int")
-    dealt = keyed.join(counts, "key").withColumn("own", own).withColumn(
+    dealt = shared.withColumn("own", own).withColumn(
         "other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
             F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own")))))
-    groups = (dealt.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-              .agg(F.collect_list("simhash").alias("members")))
+    dealt = dealt.select("key", "simhash", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    groups = (dealt.repartition("key", "low", "high").groupBy("key", "low", "high").agg(F.collect_list("simhash").alias("members")))
     roots = connected_components(_links(groups, max_bits))
     known = distinct.join(roots, distinct.simhash == roots.node, "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("root"))
