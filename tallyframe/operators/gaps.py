@@ -26,7 +26,7 @@ def sessionize(df: DataFrame, key: str, time: str, tiebreak: str, gap_seconds: i
     """
     scanned = key_scan(df, key, [time, tiebreak], [time], keep_bucket=True)
     prev = F.col(f"_prev_{time}")
-    opens = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col(time)) > gap_seconds)
+    opens = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col(time)) > gap_seconds * 1_000_000)
     flagged = scanned.withColumn("_open", F.when(opens, F.col(time)))
     return key_running_max(flagged, key, [time, tiebreak], "_open", out) \
         .drop("_open", f"_prev_{time}", "_seq", "_bucket")

@@ -5,37 +5,27 @@ holds a third of the rows puts that work in one task. These primitives instead c
 ordered key space into ranges of roughly equal row counts, work inside each range in
 parallel, and stitch ranges together with small per-range summaries:
 
-* ``add_range_bucket`` tags rows with the index of their key range. Range boundaries come
-  from a bounded sample, so a hot key is itself split across ranges. A few ranges are
-  found with an inline binary search over the sampled bounds; many ranges use Spark's
-  range partitioner, whose partition numbers follow the key order.
+* ``add_range_bucket`` tags rows with the index of their key range. Spark's range partitioner
+  samples the keys and assigns the ranges, whose numbers follow the key order; a hot key is
+  itself split across ranges.
 * ``global_prefix`` gives each row the exclusive running total of a weight in the global
   order (with weight 1, its 0-based position).
 * ``key_scan`` gives each row its 1-based position within its key and the previous row's
   values, like ``row_number`` and ``lag`` over ``partitionBy(key)``, but balanced.
 
-Range boundaries only affect balance; results are exact. Input small enough for one range
-takes the plain window path.
+Range boundaries only affect balance; results are exact. The input is written once and read
+from there for its size, the ranges and the result; any size takes the same path.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..session import ensure_checkpoint_dir
+from ..session import stage_table
 
 ROWS_PER_BUCKET_CONF = "spark.tallyframe.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 65_536
-# Up to this many ranges the bounds are inlined as a binary search (it stays small enough
-# for whole-stage code generation); beyond it Spark's range partitioner assigns ranges.
-INLINE_BUCKETS = 64
-SAMPLE_PER_BUCKET = 32
 BUCKET = "_bucket"
 
 
@@ -43,94 +33,38 @@ def rows_per_bucket(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
 
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType):
-        # Go through text so a naive datetime is not shifted by the Python time zone.
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    # Number of boundaries <= key, found by binary search over bounds[lo:hi].
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_expr(key, bounds, lo, mid)) \
-        .otherwise(_bucket_expr(key, bounds, mid + 1, hi))
-
-
-@dataclass
-class Bucketed:
-    df: DataFrame
-    rows: int | None
-    buckets: int
-
-
-def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = None,
-                     seed: int = 17, max_rows: int | None = None) -> Bucketed:
-    """Tag each row with ``_bucket``, the index of its range of ``keys`` (ascending,
-    NULLs first, as struct comparison orders them).
+def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = None) -> tuple[DataFrame, int]:
+    """Tag each row with ``_bucket``, the index of its range of ``keys`` (ascending, NULLs
+    first), and return the frame with its row count.
 
-    ``max_rows``, a known upper bound on the row count, skips counting when it already
-    fits one range (the returned row count is then None).
+    A range has about ``target_rows`` rows. An explicit number of ranges keeps adaptive
+    execution from merging them.
     """
-    target = target_rows or rows_per_bucket(df)
-    if max_rows is not None and max_rows <= target:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0)), None, 1)
-    n_rows = df.count()
-    wanted = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(target, 1))))
-    if wanted == 1:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0)), n_rows, 1)
-    if wanted > INLINE_BUCKETS:
-        # Spark samples the keys itself (a bounded sample per input partition), searches
-        # the bounds in compiled code and numbers partitions in ascending key order, NULLs
-        # first. An explicit partition count keeps adaptive execution from merging them.
-        ranged = df.repartitionByRange(wanted, *[F.col(k).asc_nulls_first() for k in keys])
-        return Bucketed(ranged.withColumn(BUCKET, F.spark_partition_id()), n_rows, wanted)
-    fraction = min(1.0, SAMPLE_PER_BUCKET * wanted / n_rows)
-    # Bounded sample: about SAMPLE_PER_BUCKET rows per range, at most a few thousand keys.
-    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
-    if len(sample) < 2:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0)), n_rows, 1)
-    step = len(sample) / min(wanted, len(sample))
-    picked = []
-    for i in range(1, min(wanted, len(sample))):
-        row = tuple(sample[int(i * step)])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = [F.struct(*[_literal(v, types[k]).alias(k) for k, v in zip(keys, row)]) for row in picked]
-    key = F.struct(*[F.col(k) for k in keys])
-    bucketed = df.withColumn(BUCKET, _bucket_expr(key, bounds, 0, len(bounds)))
-    return Bucketed(bucketed, n_rows, len(bounds) + 1)
+    rows = stage_table(df)
+    n_rows = rows.count()
+    ranges = -(-n_rows // (target_rows or rows_per_bucket(df))) or 1
+    ranged = rows.repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in keys])
+    return ranged.withColumn(BUCKET, F.spark_partition_id()), n_rows
 
 
 def global_prefix(df: DataFrame, order: list[str], weight: str | None = None,
-                  out: str = "_prefix", target_rows: int | None = None,
-                  max_rows: int | None = None) -> tuple[DataFrame, int | None]:
+                  out: str = "_prefix", target_rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``out``: the sum of ``weight`` (1 if None) over all rows strictly before this
     one in ascending ``order`` (NULLs first). Returns the frame and the input row count.
 
     Ties in ``order`` are broken arbitrarily, so callers pass a unique ordering.
     """
-    b = add_range_bucket(df, order, target_rows, max_rows=max_rows)
+    ranged, n_rows = add_range_bucket(df, order, target_rows)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     within = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    frame = b.df.withColumn("_w", w).withColumn("_in", F.coalesce(F.sum("_w").over(within), F.lit(0)))
-    if b.buckets == 1:
-        return frame.withColumn(out, F.col("_in")).drop("_w", "_in", BUCKET), b.rows
-    # Ranges are summed and joined back, so the ranked rows are written once to the
-    # shared checkpoint folder instead of being computed for each use.
-    ensure_checkpoint_dir(df.sparkSession)
-    frame = frame.checkpoint(eager=True)
-    # One row per range: its total and the total of all earlier ranges (at most MAX_BUCKETS rows).
+    frame = ranged.withColumn("_w", w).withColumn("_in", F.coalesce(F.sum("_w").over(within), F.lit(0)))
+    frame = stage_table(frame)  # summed and joined back, so computed once
+    # One row per range: its total and the total of all earlier ranges .
     totals = frame.groupBy(BUCKET).agg(F.sum("_w").alias("_bt"))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(BUCKET, F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_off"))
     result = frame.join(F.broadcast(offsets), BUCKET).withColumn(out, F.col("_off") + F.col("_in"))
-    return result.drop("_w", "_in", "_off", BUCKET), b.rows
+    return result.drop("_w", "_in", "_off", BUCKET), n_rows
 
 
 def key_scan(df: DataFrame, key: str, order: list[str], lag_cols: list[str],
@@ -140,19 +74,12 @@ def key_scan(df: DataFrame, key: str, order: list[str], lag_cols: list[str],
 
     ``key`` must not be NULL and ``order`` must be unique within a key.
     """
-    b = add_range_bucket(df, [key] + order, target_rows)
+    ranged, _ = add_range_bucket(df, [key] + order, target_rows)
     w = Window.partitionBy(BUCKET, key).orderBy(*order)
-    frame = b.df.withColumn("_rn", F.row_number().over(w))
+    frame = ranged.withColumn("_rn", F.row_number().over(w))
     for c in lag_cols:
         frame = frame.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    if b.buckets == 1:
-        frame = frame.withColumnRenamed("_rn", seq)
-        for c in lag_cols:
-            frame = frame.withColumnRenamed(f"_lag_{c}", f"_prev_{c}")
-        return frame if keep_bucket else frame.drop(BUCKET)
-    # The scanned rows are summarised and joined back, so they are written once.
-    ensure_checkpoint_dir(df.sparkSession)
-    frame = frame.checkpoint(eager=True)
+    frame = stage_table(frame)  # summarised and joined back, so computed once
     # One row per (range, key): rows and the last row's values. A key spans at most all
     # ranges, so the window over this summary stays small even for the hottest key.
     summary = frame.groupBy(BUCKET, key).agg(

@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import stage_table
 from .ordering import global_prefix
 from .scalars import with_row
 
@@ -60,18 +60,14 @@ def exact_percentiles(df: DataFrame, value: str, ps: list[float], by: list[str]
     else:
         mult = F.sum(F.col(weight)) if weight else F.count("*")
         counted = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(mult.alias("_c"))
-        # The counted values feed the range sizing, the group summary and the ranking;
-        # writing them once to the shared checkpoint folder keeps the upstream from running
-        # each time and cuts the lineage a lost executor would otherwise replay.
-        ensure_checkpoint_dir(df.sparkSession)
-        counted = counted.checkpoint(eager=True)
-    ranked, n_counted = global_prefix(counted, by + [value], weight="_c")
+        counted = stage_table(counted)  # read for the group sizes and for the ranking
+    ranked, _ = global_prefix(counted, by + [value], weight="_c")
     # Group sizes and the rows before each group come from a per-group summary (never
     # more rows than the counted values), so the ranked values are computed once and only
     # joined to that small table.
     groups = counted.groupBy(*by).agg(F.sum("_c").alias("_n"))
     if by:
-        groups, _ = global_prefix(groups, by, weight="_n", out="_start", max_rows=n_counted)
+        groups, _ = global_prefix(groups, by, weight="_n", out="_start")
     else:
         groups = groups.withColumn("_start", F.lit(0).cast("long"))
     j = _null_safe_join(ranked, groups, by)

@@ -556,13 +556,16 @@ def item_name_collisions_job(spark, data_dir):
 
 
 def daily_revenue_job(spark, data_dir, days: list[str] | None = None):
-    """Daily revenue written partitioned by day. With ``days``, only those days are
-    recomputed and only their partitions are replaced."""
-    purchases = _t(spark, data_dir).distinct("purchases")
-    if days:
-        purchases = purchases.where(F.col("purchased_at").cast("date").isin([F.lit(d).cast("date") for d in days]))
-    out = daily_revenue(purchases)
-    path = write_table(out, "daily_revenue", partition_by=["day"], only_present_partitions=True)
+    """Daily revenue written partitioned by day. A full run replaces the table. With
+    ``days``, only those days are read and only their partitions are replaced."""
+    chosen = None
+    for day in days or []:
+        start = F.lit(day).cast("date")
+        within = (F.col("purchased_at") >= start.cast("timestamp_ntz")) & (
+            F.col("purchased_at") < F.date_add(start, 1).cast("timestamp_ntz"))
+        chosen = within if chosen is None else chosen | within
+    out = daily_revenue(_t(spark, data_dir).distinct("purchases", chosen))
+    path = write_table(out, "daily_revenue", partition_by=["day"], only_present_partitions=bool(days))
     return read_written(spark, path, out.columns)
 
 

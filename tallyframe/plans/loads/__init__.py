@@ -8,6 +8,7 @@ both tables. Merges (per-player totals, current enrolment state) keep versioned
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ...sources import Tables, read_written, write_table
 from ...sources.schemas import SCHEMAS
-from ...session import ensure_checkpoint_dir
+from ...session import ensure_checkpoint_dir, output_root, stage_table
 from ...sources.versioned import committed_versions, new_run_id, read_current, write_next
 from ...sources.sinks import table_location
 from ..education import enrolments_current
@@ -34,17 +35,18 @@ def split_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame)
     """(clean rows, quarantined rows with ``reason``) of distinct purchases.
 
     A row is refused when its player is unknown, its item code is NULL or unknown, or its
-    amount is NULL. Zero and negative amounts are valid.
+    amount is NULL. Zero and negative amounts are valid. Player ids and item codes must be
+    unique in their tables, which lets Spark split the rows of a frequent player in the join.
     """
-    known_players = players.select("player_id").distinct().withColumn("_player_ok", F.lit(True))
-    known_items = items.select("item_code").distinct().withColumn("_item_ok", F.lit(True))
+    known_players = players.select("player_id").withColumn("_player_ok", F.lit(True))
+    known_items = items.select("item_code").withColumn("_item_ok", F.lit(True))
     checked = purchases.dropDuplicates(["transaction_id"]) \
         .join(known_players, "player_id", "left").join(known_items, "item_code", "left")
     reason = _reasons((F.col("_player_ok").isNull(), "unknown_player"),
                       (F.col("item_code").isNull(), "missing_item"),
                       (F.col("item_code").isNotNull() & F.col("_item_ok").isNull(), "unknown_item"),
                       (F.col("amount").isNull(), "missing_amount"))
-    tagged = checked.withColumn("reason", reason)
+    tagged = stage_table(checked.withColumn("reason", reason).select(*PURCHASE_COLUMNS, "reason"))  # read twice
     clean = tagged.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
     quarantine = tagged.where(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason")
     return clean, quarantine
@@ -72,7 +74,8 @@ def purchases_clean_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     clean, quarantine = split_purchases(t.purchases, t.players, t.game_items)
     write_table(quarantine, "purchases_quarantine")
-    path = write_table(clean.withColumn("purchase_date", F.col("purchased_at").cast("date")), "purchases_clean",
+    dated = clean.withColumn("purchase_date", F.col("purchased_at").cast("date")).hint("rebalance", "purchase_date")
+    path = write_table(dated, "purchases_clean",
                        partition_by=["purchase_date"])
     return read_written(spark, path, PURCHASE_COLUMNS)
 
@@ -148,6 +151,7 @@ def merge_purchase_batch(batch: DataFrame, root: str | None = None) -> bool:
 
 def player_totals_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliver purchases month by month into the per-player totals table, then read it."""
+    root = root or _folder_root(spark, data_dir)
     purchases = Tables(spark, data_dir).purchases
     months = [r[0] for r in purchases.select(F.trunc(F.col("purchased_at").cast("date"), "month").alias("m"))
               .distinct().orderBy("m").collect()]  # one entry per calendar month
@@ -161,39 +165,43 @@ def player_totals_upsert_job(spark: SparkSession, data_dir: str, root: str | Non
 
 # --- current enrolment state merged by (student, course) ----------------------------------
 
-CURRENT = "enrolments_current"
+ENROLMENT_TIMES = "enrolment_times"
 CURRENT_COLUMNS = ["student_id", "course_id", "active", "created_at", "first_created_at", "enrolments"]
 
 
 def merge_enrolments_current(enrolments: DataFrame, root: str | None = None) -> bool:
-    """Merge the latest state per (student, course) of ``enrolments`` into the target.
+    """Merge ``enrolments`` into the kept enrolment times, from which the current state follows.
 
-    A target row is replaced only when the incoming state is newer (a later latest
-    enrolment, or the same one seen with more enrolment times); new pairs are inserted.
-    Nothing is written when no row would change, so a rerun leaves the table as it is.
+    One row is kept per student, course and time, with the lowest active flag seen, so batches
+    give the same state in any order, late ties and old rows included. Nothing is written when
+    no row would change, so a rerun leaves the table as it is.
     """
     spark = enrolments.sparkSession
-    ensure_checkpoint_dir(spark)
-    incoming = enrolments_current(enrolments)
-    target = read_current(spark, CURRENT, root)
-    if target is None:
-        write_next(incoming.select(*CURRENT_COLUMNS), CURRENT, root)
-        return True
-    s, t = incoming.alias("s"), target.alias("t")
-    joined = s.join(t, ["student_id", "course_id"], "full_outer")
-    newer = F.col("t.created_at").isNull() | (F.col("s.created_at") > F.col("t.created_at")) | (
-        (F.col("s.created_at") == F.col("t.created_at")) & (F.col("s.enrolments") > F.col("t.enrolments")))
-    take_source = F.col("s.created_at").isNotNull() & newer
-    merged = joined.select("student_id", "course_id", take_source.alias("_changed"),
-                           *[F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                             for c in CURRENT_COLUMNS[2:]]).checkpoint(eager=True)
-    if merged.where("_changed").isEmpty():
-        return False
-    write_next(merged.select(*CURRENT_COLUMNS), CURRENT, root)
+    key = ["student_id", "course_id", "created_at"]
+    incoming = stage_table(enrolments.groupBy(*key).agg(F.min("active").alias("active")))
+    kept = read_current(spark, ENROLMENT_TIMES, root)
+    if kept is not None:
+        known = kept.withColumnRenamed("active", "_known")
+        if incoming.join(known, key, "left").where("_known is null or active < _known").isEmpty():
+            return False
+        incoming = kept.unionByName(incoming).groupBy(*key).agg(F.min("active").alias("active"))
+    write_next(incoming, ENROLMENT_TIMES, root)
     return True
 
 
+def read_enrolments_current(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The current state per student and course of everything merged so far."""
+    return enrolments_current(read_current(spark, ENROLMENT_TIMES, root)).select(*CURRENT_COLUMNS)
+
+
 def enrolments_current_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the enrolments' current state into its table and read the table back."""
+    """Merge the folder's enrolments into its table and read the current state back."""
+    root = root or _folder_root(spark, data_dir)
     merge_enrolments_current(Tables(spark, data_dir).enrolments, root)
-    return read_current(spark, CURRENT, root).select(*CURRENT_COLUMNS)
+    return read_enrolments_current(spark, root)
+
+
+def _folder_root(spark: SparkSession, data_dir: str) -> str:
+    """Where tables merged from ``data_dir`` are kept, apart from those of other folders."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/merged-{name}"

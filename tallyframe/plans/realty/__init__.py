@@ -345,17 +345,17 @@ def area_profile_job(spark, data_dir):
 
 def exposure_segments_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return exposure_segments(t.flats, t.distinct("listings"))
+    return exposure_segments(t.flats, t.distinct("listings", in_period()))
 
 
 def seasonality_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return seasonality(t.flats, t.distinct("listings"))
+    return seasonality(t.flats, t.distinct("listings", in_period()))
 
 
 def town_ranking_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return town_ranking(t.flats, t.distinct("listings"), t.towns)
+    return town_ranking(t.flats, t.distinct("listings", in_period()), t.towns)
 
 
 def flat_outlier_bounds_job(spark, data_dir):

@@ -37,3 +37,10 @@ def write_table(df: DataFrame, table: str, root: str | None = None,
 def read_written(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(not x.getPath().getName().startswith(("_", ".")) for x in files.listStatus(folder))

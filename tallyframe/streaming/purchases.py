@@ -1,10 +1,8 @@
-"""Purchases read as a stream, in arrival order.
+"""Purchases read as a stream, in any order of arrival.
 
-Copies of a transaction are identical rows, arrival time included, so deduplicating on
-``transaction_id`` within a watermark on ``received_at`` is exact while keeping the
-dedup state bounded: a copy can only arrive at the same arrival time as its original.
-The watermark is on arrival, not on purchase time, so purchases delivered weeks after
-they were made are still kept.
+Copies of a transaction are identical rows, arrival time included. Each micro-batch drops copies
+among its own rows and those that the table already has for the batch's arrival dates, so no
+row is lost, however late its file lands, and none is kept twice.
 
 Every query keeps its progress in a checkpoint folder; restarting with the same folder
 resumes after the last committed micro-batch, and the sinks below are idempotent per
@@ -16,23 +14,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stage_table
 from ..sources.schemas import SCHEMAS
+from ..sources.sinks import table_exists
 
 COLUMNS = [f.name for f in SCHEMAS["purchases"].fields]
-ARRIVAL_DISORDER = "2 days"
 LATE_SECONDS = 86_400
 
 
 def purchase_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Purchase files under ``landing_dir`` as a deduplicated stream with a declared schema."""
+    """Purchase files under ``landing_dir`` as a stream with a declared schema, copies included."""
     reader = spark.readStream.schema(SCHEMAS["purchases"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(landing_dir)
-    # Watermarks need TIMESTAMP; arrival times are wall-clock UTC without a zone.
-    arrival = F.to_utc_timestamp(F.col("received_at").cast("timestamp"), "UTC")
-    return raw.withColumn("_arrival", arrival).withWatermark("_arrival", ARRIVAL_DISORDER) \
-        .dropDuplicatesWithinWatermark(["transaction_id"]).drop("_arrival")
+    return reader.parquet(landing_dir)
+
+
+def _append_new(table_dir: str, columns: list[str]):
+    """Write a micro-batch's new transactions under their arrival dates and the batch's number.
+    A replay of the batch replaces its own files."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = stage_table(batch.dropDuplicates(["transaction_id"]).withColumn("arrival_date", F.col("received_at").cast("date")))
+        fresh = rows
+        if table_exists(spark, table_dir):
+            days = F.broadcast(rows.select("arrival_date").distinct())
+            known = spark.read.parquet(table_dir).where(F.col("batch_id") != batch_id).join(days, "arrival_date", "left_semi")
+            fresh = stage_table(rows.join(known.select("transaction_id"), "transaction_id", "left_anti"))
+        fresh.select(*columns, "arrival_date", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date", "batch_id").parquet(table_dir)
+    return apply
+
+
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A table that a stream appends to, without the columns that lay out its files."""
+    return spark.read.parquet(table_dir).drop("arrival_date", "batch_id")
 
 
 def _run(writer, available_now: bool):
@@ -44,11 +60,9 @@ def _run(writer, available_now: bool):
 
 def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                files_per_batch: int | None = None, available_now: bool = True):
-    """Append each distinct transaction once to a Parquet table (the file sink commits
-    files and progress together, so replays after a failure write nothing twice)."""
-    stream = purchase_stream(spark, landing_dir, files_per_batch).select(*COLUMNS)
-    writer = stream.writeStream.format("parquet").option("path", table_dir) \
-        .option("checkpointLocation", checkpoint_dir).outputMode("append")
+    """Append each distinct transaction once to a Parquet table; see ``read_appended``."""
+    stream = purchase_stream(spark, landing_dir, files_per_batch)
+    writer = stream.writeStream.foreachBatch(_append_new(table_dir, COLUMNS)).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
@@ -63,8 +77,7 @@ def run_late_alerts(spark: SparkSession, landing_dir: str, alerts_dir: str, chec
                     files_per_batch: int | None = None, available_now: bool = True):
     """Append purchases that arrived over a day after they were made to their own table."""
     alerts = late_alerts(purchase_stream(spark, landing_dir, files_per_batch))
-    writer = alerts.writeStream.format("parquet").option("path", alerts_dir) \
-        .option("checkpointLocation", checkpoint_dir).outputMode("append")
+    writer = alerts.writeStream.foreachBatch(_append_new(alerts_dir, alerts.columns)).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
@@ -79,21 +92,16 @@ def hourly_revenue_from_store(store: DataFrame) -> DataFrame:
 def _hourly_batch(store_dir: str, result_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("transaction_id", "player_id", "amount",
-                            F.date_trunc("hour", F.col("purchased_at")).alias("hour")) \
-            .withColumn("day", F.col("hour").cast("date")) \
-            .withColumn("month", F.trunc("day", "month")).withColumn("batch_id", F.lit(batch_id))
-        # 1. Keep the batch's rows under its month and batch id; a replay of this batch id
-        #    rewrites only its own partitions. Each task writes its own rows, so a batch that
-        #    falls in one month is not funnelled through one task.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("month", "batch_id").parquet(store_dir)
-        # 2. Recompute every hour of the days this batch touched, from all rows kept so far
-        #    (the store is pruned to the touched months), and replace only those days.
-        touched_days = rows.select("day").distinct()
-        touched_months = rows.select("month").distinct()
-        store = spark.read.parquet(store_dir).join(F.broadcast(touched_months), "month", "left_semi") \
-            .join(F.broadcast(touched_days), "day", "left_semi")
+        rows = stage_table(
+            batch.select("transaction_id", "player_id", "amount", F.date_trunc("hour", F.col("purchased_at")).alias("hour"))
+            .withColumn("day", F.col("hour").cast("date")).withColumn("batch_id", F.lit(batch_id)))
+        # 1. Keep the batch's rows under their day and batch id; a replay of this batch id
+        #    rewrites only its own partitions. A crowded day is split over several files.
+        rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day", "batch_id").parquet(store_dir)
+        # 2. Recompute the hours of the days this batch touched from all rows kept for them,
+        #    and replace only those days.
+        store = spark.read.parquet(store_dir).join(F.broadcast(rows.select("day").distinct()), "day", "left_semi")
         hourly_revenue_from_store(store).withColumn("day", F.col("hour").cast("date")) \
             .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day").parquet(result_dir)

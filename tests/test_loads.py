@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyframe.plans import loads
+from tallyframe.plans import game, loads
 from tallyframe.sources import Tables
 from tallyframe.plans.sql import reference_sql
 from tallyframe.sources.schemas import SCHEMAS
@@ -64,3 +64,42 @@ def test_enrolments_current_merge(spark):
     assert_same(got, reference_sql("education", "enrolments_current"), folder)
     enrolments = Tables(spark, folder).enrolments
     assert not loads.merge_enrolments_current(enrolments, root)  # rerun leaves it unchanged
+
+
+def test_enrolments_merge_in_any_order(spark):
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+
+    def batch(*rows):
+        return spark.createDataFrame([(1, 2, *row) for row in rows], SCHEMAS["enrolments"])
+
+    root = tempfile.mkdtemp()
+    assert loads.merge_enrolments_current(batch((1, jan)), root)
+    assert loads.merge_enrolments_current(batch((1, feb)), root)  # only a new row
+    assert tuple(loads.read_enrolments_current(spark, root).first()) == (1, 2, 1, feb, jan, 2)
+    assert loads.merge_enrolments_current(batch((0, feb)), root)  # a tie that arrives late
+    assert tuple(loads.read_enrolments_current(spark, root).first()) == (1, 2, 0, feb, jan, 2)
+    assert not loads.merge_enrolments_current(batch((1, feb)), root)
+
+
+def test_folders_keep_their_own_merged_tables(spark):
+    for scale in ("sf0.001", "odd"):
+        folder = data_dir(scale)
+        assert_same(loads.enrolments_current_job(spark, folder), reference_sql("education", "enrolments_current"), folder)
+
+
+def test_refused_purchases_say_why(spark):
+    rows = [_purchase(1, 10, "5.00", 1), _purchase(2, 99, None, 1), _purchase(3, 10, None, 1)]
+    players = spark.createDataFrame([(10,)], "player_id long")
+    clean, refused = loads.split_purchases(spark.createDataFrame(rows, SCHEMAS["purchases"]), players,
+                                           spark.createDataFrame([(1,)], "item_code long"))
+    assert [r.transaction_id for r in clean.collect()] == [1]
+    assert {r.transaction_id: r.reason for r in refused.collect()} == {2: "unknown_player,missing_amount", 3: "missing_amount"}
+
+
+def test_full_daily_revenue_run_replaces_the_table(spark):
+    january = tempfile.mkdtemp()
+    purchases = Tables(spark, data_dir("sf0.001")).purchases
+    purchases.where("purchased_at < timestamp_ntz '2024-02-01'").write.parquet(f"{january}/purchases.parquet")
+    year = game.daily_revenue_job(spark, data_dir("sf0.001")).count()
+    assert game.daily_revenue_job(spark, data_dir("sf0.001"), days=["2024-01-03"]).count() == year
+    assert game.daily_revenue_job(spark, january).count() == 31

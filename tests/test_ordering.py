@@ -14,10 +14,8 @@ from tallyframe.operators import exact_percentiles, global_prefix, key_scan, qua
 from tallyframe.operators.ordering import ROWS_PER_BUCKET_CONF
 
 
-@pytest.fixture(params=["37", "7"], ids=["inline-bounds", "range-partitioner"])
+@pytest.fixture(params=["5000", "37"], ids=["one-range", "many-ranges"])
 def tiny_ranges(spark, request):
-    # 37 rows per range gives a few dozen ranges (inline bounds); 7 gives a few hundred,
-    # which Spark's range partitioner assigns.
     spark.conf.set(ROWS_PER_BUCKET_CONF, request.param)
     yield
     spark.conf.unset(ROWS_PER_BUCKET_CONF)
@@ -130,3 +128,11 @@ def test_percentile_bounds_on_one_to_hundred(spark):
     assert tuple(limits.first()) == (99.0, 1.0)
     kept = sorted(r.x for r in trim_outliers(df, limits, bounds).collect())
     assert kept == [float(i) for i in range(2, 99)]
+
+
+def test_exactly_thirty_minutes_continue_a_session(spark):
+    at = dt.datetime(2024, 1, 1)
+    half = dt.timedelta(minutes=30)
+    rows = [(1, 1, at, None), (2, 1, at + half, None), (3, 1, at + 2 * half + dt.timedelta(milliseconds=500), None)]
+    got = {r.id: r.session_start for r in sessionize(_frame(spark, rows), "key", "ts", "id", 1800).collect()}
+    assert got == {1: at, 2: at, 3: rows[2][2]}

@@ -24,11 +24,10 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("rows_per_range", ["700", "150"])
+@pytest.mark.parametrize("rows_per_range", ["700"])
 @pytest.mark.parametrize("key", sorted(JOBS))
 def test_split_ranges_change_nothing(spark, key, rows_per_range):
-    # 700 rows per range splits the larger tables into a few dozen ranges (inline bounds);
-    # 150 splits purchases into a few hundred, which Spark's range partitioner assigns.
+    # 700 rows per range splits the larger tables into a few dozen ranges.
     folder = data_dir("odd")
     spark.conf.set(ROWS_PER_BUCKET_CONF, rows_per_range)
     try:

@@ -36,12 +36,25 @@ def test_streams_dedupe_keep_late_rows_and_resume(spark):
     run_all()  # resumes from the saved progress
     run_all()  # nothing new: nothing changes
 
-    table = spark.read.parquet(paths["table"])
+    table = stream.read_appended(spark, paths["table"])
     assert sorted(r.transaction_id for r in table.collect()) == [1, 2, 3, 4, 5]
-    alerts = {r.transaction_id: r.delay_seconds for r in spark.read.parquet(paths["alerts"]).collect()}
+    alerts = {r.transaction_id: r.delay_seconds for r in stream.read_appended(spark, paths["alerts"]).collect()}
     assert alerts == {2: 90_000, 4: 20 * 86_400}  # exactly one day late is not late
     hourly = {r.hour: (r.purchases, r.net_amount, r.buyers)
               for r in stream.read_hourly_revenue(spark, paths["hourly"]).collect()}
     assert hourly == {dt.datetime(2024, 3, 1, 0): (3, Decimal("4.50"), 1),
                       dt.datetime(2024, 3, 1, 1): (1, None, 0),
                       dt.datetime(2024, 3, 1, 2): (1, Decimal("4.00"), 1)}
+
+
+def test_files_out_of_arrival_order_lose_nothing(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    for k, day in enumerate([1, 10, 5, 12, 5]):  # the last is a copy of the third
+        _land(spark, landing, f"f{k}", [_row(day, 10, "1.00", day * 1440, 90_000)])
+        stream.run_ingest(spark, f"{landing}/*", f"{work}/table", f"{work}/c1", files_per_batch=1)
+        stream.run_late_alerts(spark, f"{landing}/*", f"{work}/alerts", f"{work}/c2", files_per_batch=1)
+        stream.run_hourly_revenue(spark, f"{landing}/*", f"{work}/store", f"{work}/hourly", f"{work}/c3", files_per_batch=1)
+    for table in ("table", "alerts"):
+        assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/{table}").collect()) == [1, 5, 10, 12]
+    assert [r.purchases for r in stream.read_hourly_revenue(spark, f"{work}/hourly").collect()] == [1] * 4
