@@ -136,8 +136,9 @@ def token_labels(texts: list[list[str]], toxic: np.ndarray) -> list[np.ndarray]:
 def train(rows: list[tuple[str, int]]) -> ToxicField:
     """Fit the field on two thirds of the rows, and the documents' scores on the rest, which
     shows how far the field can be trusted with new texts."""
-    model = _fit_field([row for k, row in enumerate(rows) if k % 3])
-    rest = [row for k, row in enumerate(rows) if k % 3 == 0]
+    parts = [zlib.crc32(text.encode()) % 3 for text, _ in rows]
+    model = _fit_field([row for part, row in zip(parts, rows) if part])
+    rest = [row for part, row in zip(parts, rows) if not part]
     each = [model.token_scores(WORD.findall(text)) for text, _ in rest]
     lengths = np.array([len(x) for x in each], np.int64)
     chances, _ = marginals(np.concatenate([np.empty(0), *each]), lengths, model.transitions)
