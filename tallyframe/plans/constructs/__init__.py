@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import add_whole_days, calendar_months, full_month_field, parse_iso_date, ratio, round_half_up
+from ...session import stage_table
 from ...operators import exact_percentiles, key_scan, quantile_tiers, row_values
 from ...sources import Tables
 
@@ -137,10 +138,10 @@ def metro_listings(spark, data_dir):
 
 
 def purchases_with_player_total(spark, data_dir):
-    """Each purchase with its player's amount total: the per-player aggregate is partial
-    and the join back is a sort-merge join whose skewed partitions adaptive execution splits."""
+    """Each purchase with its player's amount total. The totals are written before the join,
+    so that adaptive execution can split the rows of a player with very many purchases."""
     purchases = _t(spark, data_dir).purchases
-    totals = purchases.groupBy("player_id").agg(F.sum("amount").alias("player_total"))
+    totals = stage_table(purchases.groupBy("player_id").agg(F.sum("amount").alias("player_total")))
     return purchases.join(totals, "player_id").select("transaction_id", "player_id", "amount", "player_total")
 
 
@@ -234,19 +235,20 @@ def race_share_of_players(spark, data_dir):
 
 def enrolment_rows_per_pair(spark, data_dir):
     """Each enrolment row with the row count of its (student, course) pair; equal to a count
-    over a window partitioned by the pair, computed as an aggregate joined back so that a
-    pair holding many rows is split by adaptive skew handling instead of filling one task."""
+    over a window partitioned by the pair. The counts are written before they are joined back,
+    so that adaptive execution can split a pair with very many rows."""
     enrolments = _t(spark, data_dir).enrolments.select("student_id", "course_id", "created_at")
-    counts = enrolments.groupBy("student_id", "course_id").agg(F.count("created_at").alias("pair_rows"))
+    counts = stage_table(enrolments.groupBy("student_id", "course_id").agg(F.count("created_at").alias("pair_rows")))
     return enrolments.join(counts, ["student_id", "course_id"]).select("student_id", "course_id", "created_at",
                                                                       "pair_rows")
 
 
 def purchases_with_player_mean(spark, data_dir):
     """Each purchase with its player's mean amount; equal to an average over a window
-    partitioned by player, computed as an aggregate joined back so a hot player is not one task."""
+    partitioned by player. The means are written before they are joined back, so that adaptive
+    execution can split the rows of a player with very many purchases."""
     purchases = _t(spark, data_dir).purchases
-    means = purchases.groupBy("player_id").agg(F.avg("amount").alias("player_mean"))
+    means = stage_table(purchases.groupBy("player_id").agg(F.avg("amount").alias("player_mean")))
     return purchases.join(means, "player_id").select("transaction_id", "player_id", "amount", "player_mean")
 
 
