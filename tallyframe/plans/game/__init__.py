@@ -130,6 +130,8 @@ def purchase_frequency(players: DataFrame, purchases: DataFrame, min_purchases:
     The mean of consecutive date gaps telescopes to (last date - first date) / (n - 1), so
     it is one partial aggregate per player rather than a window over each player's rows.
     """
+    if len(labels) != tiers:
+        raise ValueError(f"{tiers} tiers need as many labels, not {len(labels)}")
     day = F.col("purchased_at").cast("date")
     per_player = purchases.groupBy("player_id").agg(
         F.count_if(F.col("amount") != 0).alias("count_ords"), F.count("*").alias("_n"),
@@ -142,7 +144,7 @@ def purchase_frequency(players: DataFrame, purchases: DataFrame, min_purchases:
     out = ranked.groupBy("_tier").agg(
         F.count("*").alias("all_players"), F.count_if(F.col("payer") == 1).alias("paying_users"),
         F.avg("count_ords").alias("avg_ords"), F.avg("avg_days_p").alias("avg_days"))
-    label = F.when(F.col("_tier") == 1, labels[0]).when(F.col("_tier") == 2, labels[1]).otherwise(labels[2])
+    label = F.element_at(F.array(*map(F.lit, labels)), F.col("_tier"))
     return out.select(label.alias("rank"), "all_players", "paying_users",
                       ratio(F.col("paying_users"), F.col("all_players")).alias("proc_payer"), "avg_ords", "avg_days")
 
