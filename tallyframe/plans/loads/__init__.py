@@ -201,7 +201,7 @@ def enrolments_current_job(spark: SparkSession, data_dir: str, root: str | None
     return read_enrolments_current(spark, root)
 
 
-def _folder_root(spark: SparkSession, data_dir: str) -> str:
+def _folder_root(spark: SparkSession, data_dir: str | None) -> str:
     """Where tables merged from ``data_dir`` are kept, apart from those of other folders."""
-    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    name = hashlib.sha256((data_dir or "").rstrip("/").encode()).hexdigest()[:16]
     return f"{output_root(spark)}/merged-{name}"

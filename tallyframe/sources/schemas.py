@@ -43,9 +43,17 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Columns whose equal values mark exact copies of a row, so deduplicating on them alone
-# is the same as a whole-row DISTINCT but shuffles one column instead of all of them.
+# is the same as a whole-row DISTINCT but compares one column instead of all of them.
 COPY_KEYS: dict[str, list[str]] = {
     "purchases": ["transaction_id"],
     "homework_done": ["submission_id"],
     "listings": ["flat_id"],
 }
+
+# The catalogue schema that holds each table.
+CATALOGUE: dict[str, str] = {
+    "races": "fantasy", "game_items": "fantasy", "players": "fantasy", "purchases": "fantasy",
+    "courses": "default", "students": "default", "enrolments": "default", "homework_links": "default",
+    "homework_done": "default",
+    "towns": "real_estate", "flats": "real_estate", "listings": "real_estate",
+}

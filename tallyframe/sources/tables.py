@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .schemas import COPY_KEYS, SCHEMAS
+from .schemas import CATALOGUE, COPY_KEYS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -40,14 +40,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
+def read_table(spark: SparkSession, data_dir: str | None, name: str,
                schema: T.StructType | None = None, checked: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema, after checking the
     file's own footer schema against it (a metadata read, no data scan).
 
-    ``checked`` skips the footer check for a table already checked in this job.
+    Without a folder, the table is read from the catalogue. ``checked`` skips the check for a
+    table already checked in this job.
     """
     declared = schema if schema is not None else SCHEMAS[name]
+    if data_dir is None:
+        table = spark.table(f"{CATALOGUE[name]}.{name}")
+        check_schema(table.schema, declared, name)
+        return table.select(*declared.names)
     path = table_path(data_dir, name)
     if not checked:
         check_schema(spark.read.parquet(path).schema, declared, name)
@@ -65,13 +70,13 @@ def drop_copies(df: DataFrame, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the raw tables of one data folder.
+    """Lazy accessors for the raw tables of one data folder, or of the catalogue if it is None.
 
     ``tables.purchases`` is the table as stored; ``tables.distinct("purchases")`` has
     exact repeats removed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None):
         self.spark = spark
         self.data_dir = data_dir
         self._checked: set[str] = set()

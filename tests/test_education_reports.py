@@ -3,6 +3,7 @@ from functools import partial
 import pytest
 
 from tallyframe.plans import education
+from tallyframe.plans.education import students
 from tallyframe.plans.sql import reference_sql
 
 from .conftest import data_dir
@@ -26,6 +27,9 @@ JOBS = {
     "submissions_before_enrolment": education.submissions_before_enrolment_job,
     "time_to_first_homework": education.time_to_first_homework_job,
     "student_surname_groups": education.student_surname_groups_job,
+    "student_activity_summary": students.student_activity_summary_job,
+    "students_by_city": students.students_by_city_job,
+    "next_subject_paths": students.next_subject_paths_job,
 }
 
 

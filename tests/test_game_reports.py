@@ -1,6 +1,7 @@
 import pytest
 
 from tallyframe.plans import game
+from tallyframe.plans.game import sales
 from tallyframe.plans.sql import reference_sql
 
 from .conftest import data_dir
@@ -32,6 +33,10 @@ JOBS = {
     "late_arrival_profile": game.late_arrival_profile_job,
     "payer_flag_consistency": game.payer_flag_consistency_job,
     "amount_percentiles_by_race": game.amount_percentiles_by_race_job,
+    "purchases_mart": sales.purchases_mart_job,
+    "revenue_cube": sales.revenue_cube_job,
+    "revenue_restatements": sales.revenue_restatements_job,
+    "items_bought_together": sales.items_bought_together_job,
 }
 
 

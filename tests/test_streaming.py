@@ -4,7 +4,7 @@ import tempfile
 from decimal import Decimal
 
 from tallyframe.sources.schemas import SCHEMAS
-from tallyframe.streaming import purchases as stream
+from tallyframe.streaming import purchases as stream, regulars
 
 
 def _row(tid, player, amount, made, delay_s):
@@ -58,3 +58,21 @@ def test_files_out_of_arrival_order_lose_nothing(spark):
     for table in ("table", "alerts"):
         assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/{table}").collect()) == [1, 5, 10, 12]
     assert [r.purchases for r in stream.read_hourly_revenue(spark, f"{work}/hourly").collect()] == [1] * 4
+
+
+def test_regular_buyers_are_noticed_whatever_the_order_of_arrival(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    players = spark.createDataFrame([(10, 1), (11, 0)], "player_id long, payer int")
+
+    def after(name, rows):
+        _land(spark, f"{work}/landing", name, rows)
+        regulars.run_regular_buyers(spark, f"{work}/landing/*", f"{work}/notices", f"{work}/c", min_purchases=3)
+        found = regulars.read_regular_buyers(spark, f"{work}/notices", players).collect()
+        return {(r.player_id, r.payer, (r.reached_at - dt.datetime(2024, 3, 1)).total_seconds() / 60) for r in found}
+
+    assert after("a", [_row(1, 10, "1.00", 50, 5), _row(1, 10, "1.00", 50, 5), _row(2, 10, "0.00", 51, 5),
+                       _row(3, 10, None, 52, 5), _row(4, 10, "-1.00", 60, 5), _row(20, 12, "1.00", 1, 5)]) == set()
+    assert after("b", [_row(1, 10, "1.00", 50, 5), _row(5, 10, "1.00", 70, 5), _row(21, 12, "1.00", 1, 5),
+                       _row(22, 12, "1.00", 1, 5)]) == {(10, 1, 70)}  # player 12 isn't registered
+    assert after("c", [_row(6, 10, "1.00", 90, 5)]) == {(10, 1, 70)}
+    assert after("d", [_row(7, 10, "1.00", 40, 90_000)]) == {(10, 1, 60)}  # a late purchase moves it back
