@@ -39,12 +39,11 @@ def key_marker(facts: DataFrame, key: str, marker: str = "_has") -> DataFrame:
 
 def participation_rate(entities: DataFrame, facts: DataFrame, key: str, by: list[str],
                        names: tuple[str, str, str] = ("participants", "population", "rate")) -> DataFrame:
-    """Per ``by`` group of ``entities``: distinct entities with at least one fact row, all
-    distinct entities, and their ratio. Facts of unknown entities are ignored."""
+    """Per ``by`` group of ``entities``: those with at least one fact row, all of them, and
+    their ratio. ``entities`` has one row per ``key``. Facts of unknown entities are ignored."""
     marked = entities.join(key_marker(facts, key), key, "left")
     return marked.groupBy(*by).agg(
-        F.count_distinct(F.when(F.col("_has"), F.col(key))).alias(names[0]),
-        F.count_distinct(key).alias(names[1]),
+        F.count("_has").alias(names[0]), F.count("*").alias(names[1]),
     ).withColumn(names[2], ratio(F.col(names[0]), F.col(names[1])))
 
 

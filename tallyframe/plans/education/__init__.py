@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions import calendar_months, full_month_field, iso_week_monday, month_start, normalise_name, parse_iso_date, ratio
-from ...operators import numeric_profile
+from ...operators import attach_child_count, numeric_profile
 from ...sources import Tables, read_written, write_table
 
 CATALOG_COLUMNS = ["id_course", "course", "subject", "type_subjects", "course_type", "date_start_courses"]
@@ -53,17 +53,16 @@ def enrolment_mart(enrolments: DataFrame, courses: DataFrame, students: DataFram
     """
     catalog = course_catalog(courses)
     directory = student_directory(students)
-    pair_rows = enrolments.groupBy("student_id", "course_id").agg(F.count("*").alias("_enrolled"))
+    pair = ["student_id", "course_id"]
     linked = submissions.select("student_id", "homework_id").join(
-        links.where(F.col("course_id").isNotNull()).select("homework_id", "course_id"), "homework_id") \
-        .groupBy("student_id", "course_id").agg(F.count("*").alias("_done"))
+        links.where(F.col("course_id").isNotNull()).select("homework_id", "course_id"), "homework_id")
     joined_date = F.col("created_at").cast("date")
     rows = enrolments.select("student_id", "course_id", "active", joined_date.alias("date_join_user")).distinct()
     mart = rows.join(catalog, rows.course_id == catalog.id_course, "left") \
-        .join(directory, rows.student_id == directory.id_user, "left") \
-        .join(pair_rows, ["student_id", "course_id"], "left").join(linked, ["student_id", "course_id"], "left")
+        .join(directory, rows.student_id == directory.id_user, "left")
+    mart = attach_child_count(attach_child_count(mart, enrolments, pair, "_enrolled"), linked, pair, "_done")
     known = F.col("id_course").isNotNull() & F.col("id_user").isNotNull()
-    count = F.when(known, F.coalesce(F.col("_enrolled") * F.col("_done"), F.lit(0))).otherwise(F.lit(0))
+    count = F.when(known, F.col("_enrolled") * F.col("_done")).otherwise(F.lit(0))
     a = _as_of(as_of)
     return mart.select(*CATALOG_COLUMNS, *DIRECTORY_COLUMNS, "active", "date_join_user",
                        full_month_field(F.col("date_join_user"), a).alias("quantity_full_months"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions import month_start, ratio
-from ...operators import (exact_percentiles, event_gaps, key_marker, numeric_profile, per_entity_metrics,
-                           quantile_tiers, row_values, sessionize)
+from ...operators import (conditional_share, exact_percentiles, event_gaps, key_marker, numeric_profile, participation_rate,
+                          per_entity_metrics, quantile_tiers, row_values, sessionize)
 from ...sources import Tables, read_written, write_table
 from .._common import positive, race_names
 
@@ -32,8 +32,8 @@ def payer_share(players: DataFrame) -> DataFrame:
     ``player_id`` is the key of ``players``, so distinct players are rows: one partial
     aggregate, with no distinct-value shuffle.
     """
-    out = players.agg(F.count("*").alias("all_players"), F.count_if(F.col("payer") == 1).alias("payer_players"))
-    return out.withColumn("counts", ratio(F.col("payer_players"), F.col("all_players")))
+    return conditional_share(players, F.col("payer") == 1, names=("payer_players", "all_players", "counts")) \
+        .select("all_players", "payer_players", "counts")
 
 
 def buyer_share_by_race(players: DataFrame, purchases: DataFrame, races: DataFrame) -> DataFrame:
@@ -43,10 +43,8 @@ def buyer_share_by_race(players: DataFrame, purchases: DataFrame, races: DataFra
     to one marker row per player, so no join repeats a player and distinct players are
     rows.
     """
-    named = race_names(players, races).join(key_marker(purchases, "player_id"), "player_id", "left")
-    out = named.groupBy("race").agg(F.count_if(F.col("_has").isNotNull()).alias("all_players_events"),
-                                    F.count("*").alias("all_players"))
-    return out.withColumn("counts", ratio(F.col("all_players_events"), F.col("all_players")))
+    return participation_rate(race_names(players, races), purchases, "player_id", ["race"],
+                              names=("all_players_events", "all_players", "counts"))
 
 
 def amount_profile(purchases: DataFrame) -> DataFrame:
@@ -61,8 +59,7 @@ def amount_profile(purchases: DataFrame) -> DataFrame:
 
 def zero_purchases(purchases: DataFrame) -> DataFrame:
     """Purchases with amount exactly 0 and their share of all rows."""
-    out = purchases.agg(F.count_if(F.col("amount") == 0).alias("free_orders"), F.count("*").alias("_rows"))
-    return out.select("free_orders", ratio(F.col("free_orders"), F.col("_rows")).alias("share"))
+    return conditional_share(purchases, F.col("amount") == 0, names=("free_orders", "_rows", "share")).select("free_orders", "share")
 
 
 def player_positive_totals(purchases: DataFrame) -> DataFrame:

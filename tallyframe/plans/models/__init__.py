@@ -2,7 +2,8 @@
 buyer segments.
 
 Features are built with DataFrame aggregates (one row per player or flat), fitting is
-distributed by Spark ML, and every row is scored by the fitted pipeline inside the JVM.
+distributed by Spark ML, and every row is scored by the fitted pipeline inside the JVM. The
+features are written once, for all fitting stages and the scoring to read.
 Rows are split into training and held-out sets by a hash of their key, so the split is
 stable across runs and independent of partitioning.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators import with_row
+from ...session import stage_table
 from ...sources import Tables
 from .._common import race_names
 
@@ -55,7 +57,7 @@ def payer_features(players: DataFrame, purchases: DataFrame, races: DataFrame) -
 
 def payer_propensity(players: DataFrame, purchases: DataFrame, races: DataFrame) -> DataFrame:
     """Fit a logistic regression of the payer flag on training players; score everyone."""
-    data = payer_features(players, purchases, races).withColumn("label", F.col("payer").cast("double"))
+    data = stage_table(payer_features(players, purchases, races).withColumn("label", F.col("payer").cast("double")))
     numeric = ["registration_days", "log_purchases", "log_positive", "log_refunds", "signed_log_spend", "active_days"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="race", outputCol="race_idx", handleInvalid="keep"),
@@ -96,7 +98,7 @@ def listing_price(flats: DataFrame, listings: DataFrame, towns: DataFrame) -> Da
     numeric = ["total_area", "rooms", "balcony", "ceiling_height", "listed_year"]
     imputed = [f"{c}_filled" for c in numeric]
     flags = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric]
-    data = data.select("*", *flags)
+    data = stage_table(data.select("*", *flags))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="town", outputCol="town_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["town_idx"], outputCols=["town_vec"], handleInvalid="keep"),
@@ -128,8 +130,8 @@ def buyer_features(purchases: DataFrame, players: DataFrame) -> DataFrame:
 
 def buyer_segments(purchases: DataFrame, players: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """k-means (iterative, distributed) on standardised log frequency, log spend and gap."""
-    data = buyer_features(purchases, players).select(
-        "*", F.log1p("purchases").alias("_f"), F.log1p("spend").alias("_s"), F.log1p("avg_gap_days").alias("_g"))
+    data = stage_table(buyer_features(purchases, players).select(
+        "*", F.log1p("purchases").alias("_f"), F.log1p("spend").alias("_s"), F.log1p("avg_gap_days").alias("_g")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_f", "_s", "_g"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import add_whole_days, label_ranges, percent, ratio, round_half_up
-from ...operators import (Bound, exact_percentiles, numeric_profile, open_close_by_month, percentile_bounds,
+from ...operators import (Bound, conditional_share, exact_percentiles, numeric_profile, open_close_by_month, percentile_bounds,
                           quantile_tiers, trim_outliers)
 from ...sources import Tables
 
@@ -49,12 +49,13 @@ def unit_price() -> Column:
     return F.when(F.col("total_area") != 0, F.col("last_price").cast("double") / F.col("total_area"))
 
 
-def exposure_band(days: Column) -> Column:
-    return label_ranges(days, EXPOSURE_BANDS, STILL_LISTED)
+def exposure_band(days: Column, bands: list[tuple[int, int | None, str]] = EXPOSURE_BANDS,
+                  still_listed: str = STILL_LISTED) -> Column:
+    return label_ranges(days, bands, still_listed)
 
 
-def metro_or_region(metro_id: str = METRO_ID) -> Column:
-    return F.when(F.col("city_id") == metro_id, METRO_LABEL).otherwise(REGION_LABEL)
+def metro_or_region(metro_id: str = METRO_ID, labels: tuple[str, str] = (METRO_LABEL, REGION_LABEL)) -> Column:
+    return F.when(F.col("city_id") == metro_id, labels[0]).otherwise(labels[1])
 
 
 # Price per square metre bands: upper bounds (exclusive) and labels; the last band is open.
@@ -116,7 +117,8 @@ def closed_share(listings: DataFrame) -> DataFrame:
 
 
 def metro_share(flats: DataFrame, metro_id: str = METRO_ID) -> DataFrame:
-    return flats.agg(percent(F.count_if(F.col("city_id") == metro_id), F.count("*")).alias("metro_pct"))
+    return conditional_share(flats, F.col("city_id") == metro_id, as_percent=True, names=("_metro", "_flats", "metro_pct")) \
+        .select("metro_pct")
 
 
 def unit_price_profile(flats: DataFrame, listings: DataFrame) -> DataFrame:
@@ -137,15 +139,16 @@ def _trimmed_listings(flats: DataFrame, listings: DataFrame, years: tuple[int, i
 
 
 def exposure_segments(flats: DataFrame, listings: DataFrame, metro_id: str = METRO_ID,
-                      years: tuple[int, int] = PERIOD) -> DataFrame:
-    """Trimmed in-period listings per metro/region and time-on-market band; metro first.
+                      years: tuple[int, int] = PERIOD, labels: tuple[str, str] = (METRO_LABEL, REGION_LABEL),
+                      bands: list[tuple[int, int | None, str]] = EXPOSURE_BANDS, still_listed: str = STILL_LISTED) -> DataFrame:
+    """Trimmed in-period listings per metro/region and time-on-market band, by descending label.
 
     Listings are banded before the join, so durations outside every band drop out rather
     than passing as still listed.
     """
-    banded = listings.where(in_period(years)).withColumn("active", exposure_band(F.col("days_exposition"))) \
+    banded = listings.where(in_period(years)).withColumn("active", exposure_band(F.col("days_exposition"), bands, still_listed)) \
         .where(F.col("active").isNotNull())
-    rows = flats_trimmed(flats).join(banded, "flat_id").withColumn("name_city", metro_or_region(metro_id))
+    rows = flats_trimmed(flats).join(banded, "flat_id").withColumn("name_city", metro_or_region(metro_id, labels))
     out = rows.groupBy("name_city", "active").agg(
         F.count("*").alias("count_ads"), F.avg("total_area").alias("avg_area"),
         F.avg(F.coalesce(unit_price(), F.lit(0.0))).alias("avg_price"),

@@ -11,7 +11,7 @@ from ...functions import ratio
 from ...operators import exact_percentiles, row_values
 from ...session import stage_table
 from ...sources import Tables
-from . import METRO_ID, METRO_LABEL, REGION_LABEL
+from . import METRO_ID, METRO_LABEL, REGION_LABEL, metro_or_region
 
 
 def listing_survival_curve(listings: DataFrame, flats: DataFrame, as_of: str | dt.date | None = None, metro_id: str = METRO_ID,
@@ -30,7 +30,7 @@ def listing_survival_curve(listings: DataFrame, flats: DataFrame, as_of: str | d
     days = F.floor("days_exposition")
     closed = F.coalesce(days <= F.col("_lasted"), F.lit(False))
     counted = known.groupBy(
-        F.when(F.col("city_id") == metro_id, labels[0]).otherwise(labels[1]).alias("name_city"),
+        metro_or_region(metro_id, labels).alias("name_city"),
         F.when(closed, days).otherwise(F.col("_lasted")).cast("int").alias("day"),
     ).agg(F.count("*").alias("_rows"), F.count_if(closed).alias("closed"))
     by_day = Window.partitionBy("name_city").orderBy("day")

@@ -202,3 +202,14 @@ def test_price_bands_are_half_open(spark):
     # a zero area or a missing price has no unit price; exactly 50 000 opens the second band
     assert got == {("Alpha", "50k to 75k"): (1, 0.5), ("Alpha", "under 50k"): (1, 0.5),
                    (None, "150k and more"): (1, 1.0)}
+
+
+def test_bands_and_labels_of_listing_segments_are_parameters(spark):
+    flats = spark.createDataFrame(
+        [(k, "AAAA" if k % 2 else "BBBB", 40.0 + k % 5, 1 + k % 3, k % 3, 2.5 + k % 5 / 10) for k in range(400)],
+        "flat_id long, city_id string, total_area double, rooms int, balcony int, ceiling_height double")
+    listings = flats.selectExpr("flat_id", "date'2016-05-01' as first_day_exposition",
+                                "if(flat_id % 4 < 2, 5.0D, null) as days_exposition", "cast(100 as decimal(18,2)) as last_price")
+    rows = realty.exposure_segments(flats, listings, metro_id="AAAA", labels=("town", "country"), bands=[(1, 10, "quick")],
+                                    still_listed="open").collect()
+    assert {(r.name_city, r.active) for r in rows} == {(a, b) for a in ("town", "country") for b in ("quick", "open")}

@@ -32,6 +32,7 @@ def test_buyer_segments_cover_every_buyer_once(spark):
     out = models.buyer_segments_job(spark, data_dir("sf0.01")).cache()
     assert out.count() == out.select("player_id").distinct().count()
     assert out.select("segment").distinct().count() == 4
+    logs = [F.log1p(c).alias(c) for c in ("purchases", "spend", "avg_gap_days")]
     vec = VectorAssembler(inputCols=["purchases", "spend", "avg_gap_days"], outputCol="features") \
-        .transform(out.select("purchases", "spend", "avg_gap_days", F.col("segment").alias("prediction")))
-    assert ClusteringEvaluator().evaluate(vec) > -1.0
+        .transform(out.select(*logs, F.col("segment").alias("prediction")))
+    assert ClusteringEvaluator().evaluate(vec) > 0.2  # segments without meaning score about 0
