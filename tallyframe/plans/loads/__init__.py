@@ -9,7 +9,6 @@ both tables. Merges (per-player totals, current enrolment state) keep versioned
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,14 +95,13 @@ SEEN = "player_totals_transactions"
 
 
 def _seen_transactions(spark: SparkSession, root: str | None) -> DataFrame | None:
-    """Merged transaction ids: the increments whose totals version was committed. An
-    increment left by a run that died before committing its totals is ignored."""
-    committed_runs = {run for _, run, _ in committed_versions(spark, table_location(spark, TOTALS, root))}
-    folders = [f for _, run, f in committed_versions(spark, table_location(spark, SEEN, root)) if run in committed_runs]
-    if not folders:
+    """Merged transaction ids, in one table laid out by purchase date and run. Rows of a run
+    that died before committing its totals are ignored."""
+    runs = [run for _, run, _ in committed_versions(spark, table_location(spark, TOTALS, root))]
+    if not runs:
         return None
-    # Each increment is its own partitioned table root, so they are read one by one.
-    return reduce(DataFrame.unionByName, [spark.read.parquet(f) for f in folders])
+    return spark.read.schema("transaction_id long, purchase_date date, run string") \
+        .parquet(table_location(spark, SEEN, root)).where(F.col("run").isin([f"run-{run}" for run in runs]))
 
 
 def merge_purchase_batch(batch: DataFrame, root: str | None = None) -> bool:
@@ -140,10 +138,11 @@ def merge_purchase_batch(batch: DataFrame, root: str | None = None) -> bool:
             .when(F.col("d.net_amount").isNull(), F.col("c.net_amount"))
             .otherwise(F.col("c.net_amount") + F.col("d.net_amount")).cast("decimal(28,2)").alias("net_amount"),
             F.greatest(F.col("c.last_purchase_at"), F.col("d.last_purchase_at")).alias("last_purchase_at"))
-    # The seen-id increment is written first under the same run id; the totals version,
-    # written last, is what commits the batch.
+    # The merged ids are written first under the same run id; the totals version, written
+    # last, is what commits the batch.
     run = new_run_id()
-    write_next(rows.select("transaction_id", "purchase_date"), SEEN, root, partition_by=["purchase_date"], run=run)
+    rows.select("transaction_id", "purchase_date", F.lit(f"run-{run}").alias("run")).hint("rebalance", "purchase_date") \
+        .write.mode("append").partitionBy("purchase_date", "run").parquet(table_location(spark, SEEN, root))
     write_next(merged.select("player_id", "purchases", F.col("net_amount").cast("decimal(28,2)").alias("net_amount"),
                              "last_purchase_at"), TOTALS, root, run=run)
     return True

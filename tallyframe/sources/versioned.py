@@ -50,8 +50,7 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def write_next(df: DataFrame, table: str, root: str | None = None, partition_by: list[str] | None = None,
-               run: str | None = None) -> str:
+def write_next(df: DataFrame, table: str, root: str | None = None, run: str | None = None) -> str:
     """Write ``df`` as the next version of ``table`` and return its folder. ``run`` tags
     the version so that writes to several tables can be matched up."""
     spark = df.sparkSession
@@ -59,8 +58,5 @@ def write_next(df: DataFrame, table: str, root: str | None = None, partition_by:
     versions = committed_versions(spark, base)
     seq = versions[-1][0] + 1 if versions else 1
     folder = f"{base}/version-{seq:08d}-{run or new_run_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return folder
