@@ -4,7 +4,8 @@ Every window of a text has an entropy. Prose has most windows near one value, so
 from it says how rare a window is. The rarest window of each neighbourhood is a feature, which
 depends on the text around it alone: an edit changes the features near it and no others. The
 features fill a chain of Bloom filters, and two chains are compared by the bits they share
-beyond those that chance gives.
+beyond those that chance gives. Short texts have too few wide windows for that, so theirs are
+narrow. Texts up to several times as long have a chain of each kind, to be comparable with both.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import types as T
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BIT_SHIFTS = np.arange(0, 55, 11, dtype=np.uint64)  # a feature sets the five bits that these parts name
-WINDOW, SHORT_WINDOW = 32, 8  # bytes; the second for texts under SHORT_TEXT bytes
-SHORT_TEXT = 256
+WINDOW, SHORT_WINDOW = 32, 8  # bytes
+LEAST_TEXT, MOST_SHORT_TEXT = 256, 1024  # bytes from which texts have wide windows, and under which narrow ones
 TYPICAL = {WINDOW: 3.5, SHORT_WINDOW: 2.6}  # mean entropy of such windows in prose, in bits
 BLOCK = 1 << 20  # bytes of a text whose windows are ranked at once
 
@@ -46,27 +47,26 @@ def window_entropy(data: np.ndarray, window: int) -> np.ndarray:
     return np.log2(window) - np.cumsum(total) / (window << 24)
 
 
-def features(texts: list[bytes]) -> list[np.ndarray]:
+def features(texts: list[bytes], window: int) -> list[np.ndarray]:
     """For each text, the hashes of its rarest windows, in text order.
 
     Texts are ranked many at a time, long ones in parts; no window spans two texts.
     """
     found: list[list[np.ndarray]] = [[] for _ in texts]
-    for window in (WINDOW, SHORT_WINDOW):
-        parts, owners, held = [], [], 0
-        for owner, text in enumerate(texts):
-            if not text or (len(text) >= SHORT_TEXT) != (window == WINDOW):
-                continue
-            step = -(-len(text) // -(-len(text) // BLOCK))
-            for at in range(0, len(text), step):
-                parts.append(text[at:at + step + window - 1].ljust(2 * window - 1, b"\0"))
-                owners.append(owner)
-                held += len(parts[-1])
-                if held > BLOCK:
-                    _rank(parts, owners, window, found)
-                    parts, owners, held = [], [], 0
-        if parts:
-            _rank(parts, owners, window, found)
+    parts, owners, held = [], [], 0
+    for owner, text in enumerate(texts):
+        if not text:
+            continue
+        step = -(-len(text) // -(-len(text) // BLOCK))
+        for at in range(0, len(text), step):
+            parts.append(text[at:at + step + window - 1].ljust(2 * window - 1, b"\0"))
+            owners.append(owner)
+            held += len(parts[-1])
+            if held > BLOCK:
+                _rank(parts, owners, window, found)
+                parts, owners, held = [], [], 0
+    if parts:
+        _rank(parts, owners, window, found)
     return [np.concatenate([np.empty(0, np.uint64), *x]) for x in found]
 
 
@@ -97,31 +97,40 @@ def _rank(parts: list[bytes], owners: list[int], window: int, found: list[list[n
         found[owner].append(hashes)
 
 
+def _chain(hashes: np.ndarray) -> str:
+    _, first = np.unique(hashes, return_index=True)
+    hashes = hashes[np.sort(first)]
+    filters = np.zeros((-(-len(hashes) // FILTER_FEATURES), FILTER_BITS), bool)
+    row = np.arange(len(hashes)) // FILTER_FEATURES
+    bits = (hashes[:, None] >> BIT_SHIFTS).astype(np.int64) % FILTER_BITS
+    filters[row[:, None], bits] = True
+    return np.packbits(filters).tobytes().hex()
+
+
 def digests(texts: list[str | None]) -> list[str]:
-    """Each text's filters in hexadecimal, one after the other; empty for null and empty texts."""
-    out = []
-    for hashes in features([(text or "").encode() for text in texts]):
-        _, first = np.unique(hashes, return_index=True)
-        hashes = hashes[np.sort(first)]
-        filters = np.zeros((-(-len(hashes) // FILTER_FEATURES), FILTER_BITS), bool)
-        row = np.arange(len(hashes)) // FILTER_FEATURES
-        bits = (hashes[:, None] >> BIT_SHIFTS).astype(np.int64) % FILTER_BITS
-        filters[row[:, None], bits] = True
-        out.append(np.packbits(filters).tobytes().hex())
-    return out
+    """Each text's filters in hexadecimal, one after the other; empty for null and empty texts.
+
+    Those of narrow windows, if any, follow a colon.
+    """
+    data = [(text or "").encode() for text in texts]
+    wide = features([x if len(x) >= LEAST_TEXT else b"" for x in data], WINDOW)
+    narrow = features([x if len(x) < MOST_SHORT_TEXT else b"" for x in data], SHORT_WINDOW)
+    return [_chain(a) + (":" + _chain(b) if len(b) else "") for a, b in zip(wide, narrow)]
 
 
 def likeness(one: str, other: str) -> float:
     """0 for texts that share no more than chance gives, 1 for equal fingerprints.
 
-    Each filter of the shorter chain is held against its best match in the other. Two empty
-    fingerprints are equal; an empty one resembles no other.
+    The narrowest windows that both have are compared; texts that have none in common, as one is
+    over four times as long, count as unlike. Each filter of the shorter chain is held against
+    its best match in the other. Two empty fingerprints are equal; an empty one resembles no other.
     """
     if one == other:
         return 1.0
-    if not one or not other:
+    chains = list(zip(one.split(":"), other.split(":")))[-1]
+    if not all(chains):
         return 0.0
-    a, b = sorted((np.frombuffer(bytes.fromhex(x), np.uint64).reshape(-1, FILTER_BITS // 64) for x in (one, other)), key=len)
+    a, b = sorted((np.frombuffer(bytes.fromhex(x), np.uint64).reshape(-1, FILTER_BITS // 64) for x in chains), key=len)
     set_a, set_b = (np.bitwise_count(x).sum(axis=1, dtype=np.float64) for x in (a, b))
     shared = np.array([np.bitwise_count(row & b).sum(axis=1, dtype=np.float64) for row in a])
     by_chance, most = np.outer(set_a, set_b) / FILTER_BITS, np.minimum.outer(set_a, set_b)

@@ -81,6 +81,15 @@ def test_window_entropy_and_likeness():
         assert rare_features.likeness(one, made[k]) > 0.4 > 0.2 > rare_features.likeness(made[k], made[k - 1])
 
 
+def test_near_copies_are_alike_at_any_length():
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(300))
+    other = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(300))
+    for short, long in [(250, 260), (200, 300), (250, 1000), (1020, 1030), (260, 1100)]:
+        one, near, far = rare_features.digests([text[:short], text[:long], other[:long]])
+        assert rare_features.likeness(one, near) > 0.7 > 0.2 > rare_features.likeness(one, far)
+
+
 def test_chats_read_back(spark):
     # Made-up turns; some imitate the template's marks.
     said = [(1, 0, "user", "a <|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "assistant", "&lt;| &amp; <|im_sep|>"), (1, 2, "assistant", ""),
