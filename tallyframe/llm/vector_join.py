@@ -129,30 +129,14 @@ def join_intervals(vectors: np.ndarray, place: np.ndarray, split: int, same: boo
             todo += [((a, b), (c, m)), ((a, b), (m, d))]
 
 
-def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, id_column: str = "vec_id",
-                           vector_column: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Link vectors whose cosine is at least ``threshold``, which must be over 0.
-
-    Returns ``vec_id, n_links, component_id, kept`` for every row: the number of other rows linked
-    directly, the smallest id reachable, and whether that is the row's own. Nothing links to a
-    row without id, or to a vector that is null, zero, holds null or non-finite components, or
-    has fewer components than the longest. Rows that share an id count as one vector when
-    groups are formed. An empty table gives no rows.
+def _links(vectors: DataFrame, rows: int, threshold: float, block_rows: int) -> DataFrame:
+    """Links among different vectors of one length: ``vec_id, linked, other``.
 
-    Equal vectors are joined once, with their number. Tasks return counts and a few links per
-    vector, never all pairs.
+    ``linked`` adds up to the number of rows linked to ``vec_id``; ``other`` is in its group.
     """
-    rows = rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<float>").alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    sound = (F.col("vec_id").isNotNull() & (F.size("vector") == size)
-             & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-             & F.exists("vector", lambda x: x != 0))
-    sound = F.coalesce(sound, F.lit(False))
-    distinct = stage_table(rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-                           .select("vec_id", "copies", "vector"))
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
-    axes = principal_axes(distinct)
-    placed = _in_grid_order(distinct, axes, reach, distinct.count(), block_rows)
+    axes = principal_axes(vectors)
+    placed = _in_grid_order(vectors, axes, reach, rows, block_rows)
     pairs = _near_blocks(placed, axes.shape[1], reach)
     sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
 
@@ -163,9 +147,9 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, id_column:
         same = bool((block == block[0]).all())
         place = table.column("place").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         order = np.lexsort((*np.floor(place / reach).T[::-1], np.sort(block)))
-        ids, copies, place, vectors = ids[order], copies[order], place[order], _matrix(table.column("vector"))[order]
+        ids, copies, place, units = ids[order], copies[order], place[order], _matrix(table.column("vector"))[order]
         links, a, b = np.zeros(len(ids), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-        for i, j in join_intervals(vectors, place, int((block == block.min()).sum()), same, threshold, reach):
+        for i, j in join_intervals(units, place, int((block == block.min()).sum()), same, threshold, reach):
             links += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
             few = spanning_links(ids[i], ids[j])
             a, b = np.concatenate([a, few[0]]), np.concatenate([b, few[1]])
@@ -176,8 +160,34 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, id_column:
         return pa.table({"vec_id": np.concatenate([ids[linked], a]), "linked": np.concatenate([links[linked], 0 * a]),
                          "other": np.concatenate([ids[linked], b])})
 
-    found = stage_table(placed.join(sides, "block").groupBy("one", "other").applyInArrow(
+    return stage_table(placed.join(sides, "block").groupBy("one", "other").applyInArrow(
         compare, "vec_id long, linked long, other long"))
+
+
+def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, id_column: str = "vec_id",
+                           vector_column: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Link vectors whose cosine is at least ``threshold``, which must be over 0.
+
+    Returns ``vec_id, n_links, component_id, kept`` for every row: the number of other rows linked
+    directly, the smallest id reachable, and whether that is the row's own. Nothing links to a
+    row without id, or to a vector that is null, zero, or holds null or non-finite components.
+    Vectors are compared with those of the same length, one length after the other. Rows that
+    share an id count as one vector when groups are formed. An empty table gives no rows.
+
+    Equal vectors are joined once, with their number. Tasks return counts and a few links per
+    vector, never all pairs.
+    """
+    rows = rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<float>").alias("vector"))
+    sound = (F.col("vec_id").isNotNull()
+             & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+             & F.exists("vector", lambda x: x != 0))
+    sound = F.coalesce(sound, F.lit(False))
+    distinct = stage_table(rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+                           .select("vec_id", "copies", "vector"))
+    found = distinct.selectExpr("vec_id", "copies as linked", "vec_id as other").where("false")
+    for size, count in distinct.groupBy(F.size("vector")).count().collect():
+        if count > 1:
+            found = found.union(_links(distinct.where(F.size("vector") == size), count, threshold, block_rows))
     groups = connected_components(found.select("vec_id", "other"))
     counts = found.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
     known = stage_table(

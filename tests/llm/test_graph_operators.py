@@ -27,6 +27,14 @@ def test_vector_groups_match_all_pairs(spark):
     assert vector_join.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    data = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [1.0, 0.0, 0.0]),
+            (7, [1.0] * 9), (8, [None] * 12)]
+    got = vector_join.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (0, 8)}
+
+
 def test_rules_and_aliases(spark):
     link = '<html><link href="{}" rel="canonical"></html>'.format
     pages = [(1, "http://Example.com/en/x?q#f", ""), (2, "https://www.example.com/en/x", ""), (3, "http://a.net/es/", None),
