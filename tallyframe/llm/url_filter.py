@@ -50,9 +50,9 @@ def _resolved(base: Column, target: Column) -> Column:
 
 
 def alias_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``address, target`` for each redirect and canonical link in the pages' HTML."""
+    """``address, target`` for every redirect and canonical link in the pages' HTML."""
     url, html = F.col(url_column), F.col(html_column)
-    targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
+    targets = F.concat(*(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)) for pattern in (CANONICAL, REFRESH)))
     marked = F.lower(html).rlike("canonical|refresh")
     found = pages.where(marked).select(url.alias("url"), F.explode(targets).alias("found")).where("found != ''")
     return (found.select(_address(F.col("url")).alias("address"),

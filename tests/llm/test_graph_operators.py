@@ -55,6 +55,15 @@ def test_rules_and_aliases(spark):
     assert url_filter.judge_pages(frame.limit(0), rules).count() == 0
 
 
+def test_every_link_of_a_page_makes_an_alias(spark):
+    link, refresh = '<link rel="canonical" href="http://{}.org/">'.format, '<meta http-equiv="refresh" content="0; url=http://{}.org/">'.format
+    pages = [(1, "http://a.net/es/", link("b") + link("c") + refresh("d") + refresh("e"))]
+    pages += [(k, f"http://{name}.org/", "") for k, name in enumerate("bcdef", 2)]
+    rules = spark.createDataFrame(url_filter.RULES[3:], "host string, path string, decision string")
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys(range(1, 6), "block") | {6: "allow"}
+
+
 def test_audit_finds_damage_and_nothing_else(spark):
     pages = [(i, f"http://x.org/{i}", "page " * (i * 7 % 900)) for i in range(400)] + [(None, None, None), (3, "http://x.org/3", "again")]
     records = warc_fixity.warc_records(spark.createDataFrame(pages, "page_id long, url string, html string"), archive_bytes=1 << 19)
