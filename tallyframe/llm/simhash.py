@@ -3,28 +3,30 @@
 A fingerprint of 64 bits is cut into three segments of at most 23 bits. The binary Golay
 code covers all 23-bit words: each lies within three bits of exactly one codeword, and those
 at exactly three bits have five more codewords at four. Two words that differ in at most two
-bits always share one of these codewords; if they differ in one bit, the codeword nearest to
-one of them is among those near the other.
+bits always share one of these codewords.
 
-Of four differing bits, the two least affected segments have at most two. Either one of these
-segments is equal and the other differs in up to two bits, so that the first and a codeword
-of the second are a common key, or both differ in one bit, so that a pair of nearest codewords
-is. The true distance is checked afterwards.
+Of four differing bits, the two least affected segments have at most two. Either one of them is
+equal and the other differs in up to two bits: then the first and a codeword of the second are a
+common key. Or both differ in one bit: then a half of each is equal, and both halves with a
+codeword of the third segment, which differs in up to two bits as well, are one. All keys have
+32 bits or more, so that unrelated fingerprints seldom meet. The true distance is checked afterwards.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from itertools import combinations, islice, permutations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import stage_table
 from .components import connected_components, spanning_links
+from .key_marks import KeyMarks
 
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
@@ -66,6 +68,15 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         run, "doc_id long, simhash long")
 
 
+def simhash(width: int = 4):
+    """Column function: the fingerprint of each text, its 64 bits held in a signed long."""
+    @F.arrow_udf(T.LongType())
+    def values(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(x.as_py(), width) for x in texts], np.uint64).view(np.int64))
+
+    return values
+
+
 @cache
 def _parity() -> np.ndarray:
     """The 11 check bits of each 12-bit message."""
@@ -92,25 +103,24 @@ def codeword_indices(words: np.ndarray) -> np.ndarray:
     return np.where(errors < 0, -1, (words[:, None] ^ errors) >> 11)
 
 
-def golay_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join keys of the fingerprints: positions in ``values``, keys, and which ones are leading.
+def golay_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of the fingerprints: positions in ``values``, and the keys there.
 
-    Fingerprints within four bits of each other share a key that is leading for one of them.
+    Fingerprints within four bits of each other share a key.
     """
     segments = [((values >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64) for at, size in SEGMENTS]
-    near = [codeword_indices(x) for x in segments]
-    rows, keys, leading = [], [], []
-    for kind, (i, j) in enumerate(permutations(range(len(SEGMENTS)), 2)):
-        row, y = np.nonzero(near[j] >= 0)
-        rows.append(row)
-        keys.append(kind << 40 | segments[i][row] << 12 | near[j][row, y])
-        leading.append(np.ones(len(row), bool))
-        if i < j:
-            row, x, y = np.nonzero((near[i][:, :, None] >= 0) & (near[j][:, None, :] >= 0))
+    halves = [(x & 0x3FF, x >> 10) for x in segments]
+    rows, keys, kind = [], [], 0
+    for third, word in enumerate(segments):
+        near = codeword_indices(word)
+        row, k = np.nonzero(near >= 0)
+        i, j = (x for x in range(len(SEGMENTS)) if x != third)
+        exact = [segments[i], segments[j], *(a << 12 | b for a in halves[i] for b in halves[j])]
+        for part in exact:
             rows.append(row)
-            keys.append((kind + 8) << 40 | near[i][row, x] << 12 | near[j][row, y])
-            leading.append((x == 0) & (y == 0))
-    return np.concatenate(rows), np.concatenate(keys), np.concatenate(leading)
+            keys.append(kind << 40 | part[row] << 12 | near[row, k])
+            kind += 1
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _keyed(distinct: DataFrame) -> DataFrame:
@@ -119,11 +129,10 @@ def _keyed(distinct: DataFrame) -> DataFrame:
             values = batch.column(0).to_numpy(zero_copy_only=False)
             for at in range(0, len(values), 4096):
                 part = values[at:at + 4096]
-                rows, keys, leading = golay_keys(part.view(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(part[rows]), pa.array(leading)], ["key", "simhash", "leading"])
+                rows, keys = golay_keys(part.view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(part[rows])], ["key", "simhash"])
 
-    return distinct.select("simhash").mapInArrow(run, "key long, simhash long, leading boolean")
+    return distinct.select("simhash").mapInArrow(run, "key long, simhash long")
 
 
 def _links(groups: DataFrame, max_bits: int) -> DataFrame:
@@ -163,15 +172,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sorted run that can spill, are dealt into groups so that each pair of them still meets in
     one group. Each task returns a few links per fingerprint instead of all pairs.
     """
+    rows, named = _grouped(docs, id_column, text_column, width, max_bits)
+    return rows.join(named, "simhash").select(
+        "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, width: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, simhash`` of every row, and ``simhash, component_id, first`` of every fingerprint:
+    the smallest id of its group, and whether this is the fingerprint of the row that has it."""
     if not 0 <= max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be between 0 and {MOST_BITS}")
     rows = stage_table(fingerprints(docs, id_column, text_column, width))
     distinct = stage_table(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
     same_key = Window.partitionBy("key")
     shared = _keyed(distinct).select(
-        "key", "simhash", F.max("leading").over(same_key).alias("leading"), F.min("simhash").over(same_key).alias("lowest"),
+        "key", "simhash", F.min("simhash").over(same_key).alias("lowest"),
         F.max("simhash").over(same_key).alias("highest"), F.count("*").over(same_key).alias("rows"),
-    ).where("lowest != highest and leading").withColumn("parts", F.ceil(F.col("rows") / GROUP_ROWS).cast("int"))
+    ).where("lowest != highest").withColumn("parts", F.ceil(F.col("rows") / GROUP_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("simhash"), F.col("parts")).cast("int")
     dealt = shared.withColumn("own", own).withColumn(
         "other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
@@ -179,27 +196,35 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     dealt = dealt.select("key", "simhash", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     groups = (dealt.repartition("key", "low", "high").groupBy("key", "low", "high").agg(F.collect_list("simhash").alias("members")))
     roots = connected_components(_links(groups, max_bits))
-    known = distinct.join(roots, distinct.simhash == roots.node, "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("root"))
-    known = stage_table(known)
-    smallest = stage_table(known.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = stage_table(known.join(smallest, "root").select("simhash", "component_id"))
-    return rows.join(named, "simhash").select(
-        "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+    known = stage_table(distinct.join(roots, distinct.simhash == roots.node, "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("root")))
+    first = F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "simhash"))).alias("first")
+    smallest = stage_table(known.groupBy("root").agg(first))
+    return rows, stage_table(known.join(smallest, "root").select(
+        "simhash", F.col("first.first_id").alias("component_id"), F.coalesce(F.col("first.simhash") == F.col("simhash"), F.lit(False)).alias("first")))
+
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 4,
+                            max_bits: int = 4) -> DataFrame:
+    """One row of each group of near-duplicates: one with the group's smallest id.
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest ``doc_id``.
+    Rows are told apart by id and text, so different texts that share an id both stay. Of repeated
+    rows, one stays; rows without id all stay. Null and empty texts are near-duplicates of each
+    other. An empty table gives no rows. All columns are kept.
 
-    Of rows with the same id, one stays; rows without id all stay.
+    Most rows stay where they are: only those whose id may belong to a row that goes are shuffled.
     """
-    groups = stage_table(near_duplicates(docs).select("doc_id", "component_id"))
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    rows, named = _grouped(docs, id_column, text_column, width, max_bits)
+    judged = stage_table(rows.where("doc_id is not null").join(named, "simhash").select(
+        "doc_id", "simhash", (F.col("first") & (F.col("doc_id") == F.col("component_id"))).alias("stays")))
+    doubtful = judged.groupBy("doc_id").agg(F.count("*").alias("rows"), F.every("stays").alias("stay")).where("rows > 1 or not stay")
+    marks = KeyMarks(doubtful, "doc_id")
+    tagged = marks.tag(docs, F.col(id_column).cast("long"), "_doubtful")
+    certain = tagged.where("not _doubtful").select(docs.columns)
+    stay = marks.tag(judged.where("stays"), F.col("doc_id"), "_doubtful").where("_doubtful").select(
+        F.col("doc_id").alias("_id"), F.col("simhash").alias("_simhash"))
+    known = tagged.where("_doubtful").withColumns({"_id": F.col(id_column).cast("long"), "_simhash": simhash(width)(text_column)})
+    return certain.union(known.join(stay, ["_id", "_simhash"], "left_semi").dropDuplicates(["_id", "_simhash"]).select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

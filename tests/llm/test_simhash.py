@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+from tallyframe.llm.key_marks import KeyMarks
 from tallyframe.llm.simhash import fingerprint, golay_keys, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -30,21 +32,15 @@ def plain_groups(values):
     return group
 
 
-def test_fingerprints_within_four_bits_share_a_leading_key():
+def test_fingerprints_within_four_bits_share_a_key():
     rng = np.random.default_rng(1)
     one = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
     other = one.copy()
     for k in range(len(one)):
         for bit in rng.choice(64, k % 4 + 1, replace=False):
             other[k] ^= np.uint64(1) << np.uint64(bit)
-    keys = [[(dict(), set()) for _ in one] for _ in range(2)]
-    for side, values in zip(keys, (one, other)):
-        for row, key, leading in zip(*golay_keys(values)):
-            side[row][0][key] = True
-            if leading:
-                side[row][1].add(key)
-    for (a, a_leads), (b, b_leads) in zip(*keys):
-        assert a_leads & b.keys() or b_leads & a.keys()
+    shared = [{(row, key) for row, key in zip(*golay_keys(values))} for values in (one, other)]
+    assert {row for row, _ in shared[0] & shared[1]} == set(range(len(one)))
 
 
 def test_groups_match_comparison_of_all_pairs(spark):
@@ -77,6 +73,24 @@ def test_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_that_share_an_id_both_stay(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choices([f"w{i}" for i in range(300)], k=80)) for _ in range(3))
+    rows = [(5, a, "x"), (9, a, "x"), (9, b, "x"), (3, c, "x"), (3, c.upper(), "x"), (2, None, "x"), (4, "", None)]
+    rows += [(k, f"{k} {k + 1} {k + 2} {k + 3}", "x") for k in range(100, 400)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert sorted((r.doc_id, (r.text or "").lower()) for r in kept if r.doc_id < 100) == [(2, ""), (3, c), (5, a), (9, b)]
+    assert len(kept) == 304
+    assert without_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_marks_miss_no_key(spark):
+    keys = spark.range(0, 30_000, 3).withColumnRenamed("id", "key")
+    rows = KeyMarks(keys, "key").tag(spark.range(30_000).union(spark.sql("select cast(null as long)")), F.col("id"), "may").collect()
+    assert len(rows) == 30_001 and all(r.may for r in rows if r.id is not None and r.id % 3 == 0)
+    assert sum(r.may for r in rows if r.id is None or r.id % 3) < 3000 and not any(r.may for r in rows if r.id is None)
+
+
 def test_fingerprint_of_few_words():
     assert fingerprint("A b") == xxhash.xxh64_intdigest("a b", 42)
     assert fingerprint(None) == 0
