@@ -11,14 +11,13 @@ import base64
 import os
 import re
 import sys
-import unicodedata
 from array import array
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +40,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _characters(kind: str) -> str:
+    """The characters that ``kind`` matches in the vocabulary's library, as ranges of a pattern.
+
+    Its version of Unicode is newer than Python's, so the library itself is asked.
+    """
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    as_bytes = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    found = np.frombuffer(bytes(as_bytes.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4")
+    runs = np.split(found, np.flatnonzero(np.diff(found) != 1) + 1)
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+
 @cache
 def split_pattern() -> re.Pattern:
     """English contractions, then runs of letters, of numbers and of other characters, each
     with a leading space if there is one, then white space."""
-    kinds = groupby(range(sys.maxunicode + 1), key=lambda c: unicodedata.category(chr(c))[0])
-    runs: dict[str, list[str]] = {}
-    for kind, codes in kinds:
-        codes = list(codes)
-        runs.setdefault(kind, []).append(f"\\U{codes[0]:08x}-\\U{codes[-1]:08x}")
-    letter, number = "".join(runs["L"]), "".join(runs["N"])
+    letter, number = _characters(r"\p{L}"), _characters(r"\p{N}")
     return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{number}]+| ?[^{SPACE}{letter}{number}]+"
                       f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 

@@ -29,6 +29,15 @@ def test_encoding_equals_the_library_and_decodes(spark):
     assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_every_character_is_split_as_the_library_does():
+    ranks = bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
+    known, own = tiktoken.Encoding("test", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={}), bpe.Encoder(ranks)
+    for plane in (0, 1, 2, 3, 14):
+        for at in range(plane << 16, (plane + 1) << 16, 4096):
+            text = "".join(f"a{chr(c)}1{chr(c)}. {chr(c)}" for c in range(at, at + 4096) if not 0xD800 <= c < 0xE000)
+            assert own(text).tolist() == known.encode_ordinary(text), hex(at)
+
+
 def test_perfect_hash_finds_tokens_only():
     ranks = {str(i).encode(): i for i in range(500)}
     table = bpe.PerfectHash(ranks)
