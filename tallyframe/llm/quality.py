@@ -66,6 +66,11 @@ class Neighbours:
     vectors: np.ndarray
     labels: np.ndarray
 
+    @property
+    def telling(self) -> bool:
+        """Whether both labels occur, so that scores tell texts apart."""
+        return len(set(self.labels.tolist())) == 2
+
     def place(self, texts: list[str]) -> np.ndarray:
         found = np.array([terms(text) for text in texts]) * self.weights @ self.axes
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)

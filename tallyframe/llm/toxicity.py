@@ -135,7 +135,10 @@ def token_labels(texts: list[list[str]], toxic: np.ndarray) -> list[np.ndarray]:
 
 def train(rows: list[tuple[str, int]]) -> ToxicField:
     """Fit the field on two thirds of the rows, and the documents' scores on the rest, which
-    shows how far the field can be trusted with new texts."""
+    shows how far the field can be trusted with new texts. Where rows of one label or of both
+    are missing, no text gets a high score."""
+    if len({label for _, label in rows}) < 2:
+        return _fit_field([])
     parts = [zlib.crc32(text.encode()) % 3 for text, _ in rows]
     model = _fit_field([row for part, row in zip(parts, rows) if part])
     rest = [row for part, row in zip(parts, rows) if not part]
