@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written and read back, so a lost
-executor costs one stage at most.
+executor costs one stage at most. Null texts are judged like empty ones, rows that share an id are
+judged by their own texts, and an empty table stays empty.
 """
 
 import os
@@ -20,19 +21,24 @@ def _labelled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that aren't toxic, judged by all labelled documents in ``folder``."""
+    """Documents that aren't toxic, judged by all labelled documents in ``folder``. All stay if none
+    of these is marked as toxic, or all are."""
     score = toxicity.toxicity(toxicity.learn(*_labelled(spark, folder)))
     return docs.where(score("text") < MOST_TOXIC)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of good quality, judged by all labelled documents in ``folder``."""
-    score = quality.quality(quality.learn(*_labelled(spark, folder)))
+    """Documents of good quality, judged by all labelled documents in ``folder``. All stay if these
+    don't show both good and poor quality."""
+    model = quality.learn(*_labelled(spark, folder))
+    if not model.telling:
+        return docs
+    score = quality.quality(model)
     return docs.where(score("text") >= LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; different texts that share an id both stay."""
     return simhash.without_near_duplicates(docs)
 
 
