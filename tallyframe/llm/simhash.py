@@ -223,7 +223,8 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     certain = tagged.where("not _doubtful").select(docs.columns)
     stay = marks.tag(judged.where("stays"), F.col("doc_id"), "_doubtful").where("_doubtful").select(
         F.col("doc_id").alias("_id"), F.col("simhash").alias("_simhash"))
-    known = tagged.where("_doubtful").withColumns({"_id": F.col(id_column).cast("long"), "_simhash": simhash(width)(text_column)})
+    again = simhash(width).asNondeterministic()  # else the join's null check runs it on every row, before the filter
+    known = tagged.where("_doubtful").withColumns({"_id": F.col(id_column).cast("long"), "_simhash": again(text_column)})
     return certain.union(known.join(stay, ["_id", "_simhash"], "left_semi").dropDuplicates(["_id", "_simhash"]).select(docs.columns))
 
 
