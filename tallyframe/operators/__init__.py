@@ -1,5 +1,6 @@
 """Reusable analytic operators, free of domain names."""
 
+from .asof import as_of_join
 from .enrich import attach_child_count, enrich
 from .gaps import event_gaps, sessionize
 from .lifetimes import open_close_by_month
@@ -11,7 +12,7 @@ from .shares import conditional_share, key_marker, participation_rate, per_entit
 from .tiers import quantile_tiers, tier_of_position
 from .trimming import Bound, percentile_bounds, trim_outliers
 
-__all__ = ["attach_child_count", "enrich", "event_gaps", "sessionize", "add_range_bucket",
+__all__ = ["as_of_join", "attach_child_count", "enrich", "event_gaps", "sessionize", "add_range_bucket",
            "global_prefix", "key_scan", "exact_percentiles", "percentiles_wide",
            "conditional_share", "key_marker", "participation_rate", "share_of_total",
            "quantile_tiers", "tier_of_position", "Bound", "percentile_bounds", "trim_outliers",

@@ -93,7 +93,7 @@ def _hourly_batch(store_dir: str, result_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = stage_table(
-            batch.select("transaction_id", "player_id", "amount", F.date_trunc("hour", F.col("purchased_at")).alias("hour"))
+            batch.select("transaction_id", "player_id", "amount", F.date_trunc("hour", F.col("purchased_at")).cast("timestamp_ntz").alias("hour"))
             .withColumn("day", F.col("hour").cast("date")).withColumn("batch_id", F.lit(batch_id)))
         # 1. Keep the batch's rows under their day and batch id; a replay of this batch id
         #    rewrites only its own partitions. A crowded day is split over several files.
