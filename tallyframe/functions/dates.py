@@ -16,7 +16,7 @@ def iso_week_monday(ts: Column) -> Column:
 
 def add_whole_days(start: Column, days: Column) -> Column:
     """``start`` plus the whole days of a possibly fractional duration; NULL if it is."""
-    return F.date_add(start.cast("date"), F.floor(days).cast("int"))
+    return F.date_add(start.cast("date"), days.cast("int"))
 
 
 def parse_iso_date(text: Column) -> Column:

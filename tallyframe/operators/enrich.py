@@ -17,8 +17,16 @@ def enrich(df: DataFrame, lookups: list[tuple[DataFrame, str | list[str]]]) -> D
     return df
 
 
-def attach_child_count(parent: DataFrame, child: DataFrame, keys: list[str], out: str) -> DataFrame:
+def attach_child_count(parent: DataFrame, child: DataFrame, keys: list[str], out: str,
+                       fanout: bool = False) -> DataFrame:
     """Add ``out``: the child rows per key (0 if none). Children are counted before the
-    join so the join sees one row per key."""
+    join so the join sees one row per key.
+
+    With ``fanout`` it is what a count over the join of both tables gives: a key that the parent
+    has several times counts its children as often.
+    """
     counts = child.groupBy(*keys).agg(F.count("*").alias(out))
+    if fanout:
+        repeats = parent.groupBy(*keys).agg(F.count("*").alias("_repeats"))
+        counts = counts.join(repeats, keys).withColumn(out, F.col(out) * F.col("_repeats")).drop("_repeats")
     return parent.join(counts, keys, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))

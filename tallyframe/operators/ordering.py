@@ -33,14 +33,16 @@ def rows_per_bucket(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
 
-def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = None) -> tuple[DataFrame, int]:
+def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = None,
+                     stored: bool = False) -> tuple[DataFrame, int]:
     """Tag each row with ``_bucket``, the index of its range of ``keys`` (ascending, NULLs
     first), and return the frame with its row count.
 
+    ``stored`` says that ``df`` comes from a written table, so that it isn't written again.
     A range has about ``target_rows`` rows. An explicit number of ranges keeps adaptive
     execution from merging them.
     """
-    rows = stage_table(df)
+    rows = df if stored else stage_table(df)
     n_rows = rows.count()
     ranges = -(-n_rows // (target_rows or rows_per_bucket(df))) or 1
     ranged = rows.repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in keys])
@@ -48,13 +50,13 @@ def add_range_bucket(df: DataFrame, keys: list[str], target_rows: int | None = N
 
 
 def global_prefix(df: DataFrame, order: list[str], weight: str | None = None,
-                  out: str = "_prefix", target_rows: int | None = None) -> tuple[DataFrame, int]:
+                  out: str = "_prefix", target_rows: int | None = None, stored: bool = False) -> tuple[DataFrame, int]:
     """Add ``out``: the sum of ``weight`` (1 if None) over all rows strictly before this
     one in ascending ``order`` (NULLs first). Returns the frame and the input row count.
 
     Ties in ``order`` are broken arbitrarily, so callers pass a unique ordering.
     """
-    ranged, n_rows = add_range_bucket(df, order, target_rows)
+    ranged, n_rows = add_range_bucket(df, order, target_rows, stored)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     within = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     frame = ranged.withColumn("_w", w).withColumn("_in", F.coalesce(F.sum("_w").over(within), F.lit(0)))

@@ -61,7 +61,7 @@ def exact_percentiles(df: DataFrame, value: str, ps: list[float], by: list[str]
         mult = F.sum(F.col(weight)) if weight else F.count("*")
         counted = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(mult.alias("_c"))
         counted = stage_table(counted)  # read for the group sizes and for the ranking
-    ranked, _ = global_prefix(counted, by + [value], weight="_c")
+    ranked, _ = global_prefix(counted, by + [value], weight="_c", stored=True)
     # Group sizes and the rows before each group come from a per-group summary (never
     # more rows than the counted values), so the ranked values are computed once and only
     # joined to that small table.

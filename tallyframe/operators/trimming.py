@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .percentiles import exact_percentiles
@@ -40,12 +42,14 @@ def percentile_bounds(df: DataFrame, bounds: list[Bound]) -> DataFrame:
     ])
 
 
+def inside_bounds(bounds: list[Bound]) -> Column:
+    """Whether a row that carries the bounds' values lies strictly inside all of them. NULL values
+    and bounds give NULL."""
+    return reduce(and_, (F.col(b.column) < F.col(b.name) if b.upper else F.col(b.column) > F.col(b.name) for b in bounds))
+
+
 def trim_outliers(df: DataFrame, limits: DataFrame, bounds: list[Bound]) -> DataFrame:
     """Rows strictly inside every bound. A NULL value or a NULL bound drops the row, and
     every row tied with a bound goes."""
-    cond = None
-    for b in bounds:
-        c = F.col(b.column) < F.col(b.name) if b.upper else F.col(b.column) > F.col(b.name)
-        cond = c if cond is None else cond & c
     # ``limits`` is a single row, read once as a scalar subquery: a plain filter per task.
-    return with_row(df, limits).where(cond).select(*df.columns)
+    return with_row(df, limits).where(inside_bounds(bounds)).select(*df.columns)

@@ -57,12 +57,12 @@ def enrolment_mart(enrolments: DataFrame, courses: DataFrame, students: DataFram
     linked = submissions.select("student_id", "homework_id").join(
         links.where(F.col("course_id").isNotNull()).select("homework_id", "course_id"), "homework_id")
     joined_date = F.col("created_at").cast("date")
-    rows = enrolments.select("student_id", "course_id", "active", joined_date.alias("date_join_user")).distinct()
+    rows = attach_child_count(enrolments, linked, pair, "_done", fanout=True).select(
+        "student_id", "course_id", "active", joined_date.alias("date_join_user"), "_done").distinct()
     mart = rows.join(catalog, rows.course_id == catalog.id_course, "left") \
         .join(directory, rows.student_id == directory.id_user, "left")
-    mart = attach_child_count(attach_child_count(mart, enrolments, pair, "_enrolled"), linked, pair, "_done")
     known = F.col("id_course").isNotNull() & F.col("id_user").isNotNull()
-    count = F.when(known, F.col("_enrolled") * F.col("_done")).otherwise(F.lit(0))
+    count = F.when(known, F.col("_done")).otherwise(F.lit(0))
     a = _as_of(as_of)
     return mart.select(*CATALOG_COLUMNS, *DIRECTORY_COLUMNS, "active", "date_join_user",
                        full_month_field(F.col("date_join_user"), a).alias("quantity_full_months"),

@@ -63,7 +63,7 @@ def split_listings(listings: DataFrame, flats: DataFrame) -> tuple[DataFrame, Da
                       (F.col("days_exposition") < 0, "negative_duration"),
                       (F.col("last_price").isNull(), "missing_price"),
                       (F.col("last_price") <= 0, "non_positive_price"))
-    tagged = checked.withColumn("reason", reason)
+    tagged = stage_table(checked.select(*LISTING_COLUMNS, reason.alias("reason")))  # read twice
     return (tagged.where(F.col("reason").isNull()).select(*LISTING_COLUMNS),
             tagged.where(F.col("reason").isNotNull()).select(*LISTING_COLUMNS, "reason"))
 

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ...functions import ratio
-from ...operators import exact_percentiles, row_values
+from ...functions import add_whole_days, ratio
+from ...operators import exact_percentiles, inside_bounds, row_values, with_row
 from ...session import stage_table
-from ...sources import Tables
-from . import METRO_ID, METRO_LABEL, REGION_LABEL, metro_or_region
+from ...sources import Tables, read_written, write_table
+from . import METRO_ID, METRO_LABEL, REGION_LABEL, TRIM_BOUNDS, exposure_band, flat_outlier_bounds, metro_or_region
 
 
 def listing_survival_curve(listings: DataFrame, flats: DataFrame, as_of: str | dt.date | None = None, metro_id: str = METRO_ID,
@@ -54,6 +54,31 @@ def listing_price_vs_peers(listings: DataFrame, flats: DataFrame) -> DataFrame:
         "flat_id", *group, "unit_price", "peers", "peer_median", ratio(F.col("unit_price"), F.col("peer_median")).alias("price_ratio"))
 
 
+MART_COLUMNS = ["flat_id", "first_day_exposition", "days_exposition", "last_price", "city_id", "city", "name_city", "settlement_type",
+                "total_area", "rooms", "balcony", "ceiling_height", "active", "end_date", "price_per_metr", "trimmed"]
+
+
+def listings_mart(listings: DataFrame, flats: DataFrame, towns: DataFrame) -> DataFrame:
+    """Every listing with its flat, town, unit price, end date, duration band and outlier flag.
+
+    No listing is dropped or multiplied. ``trimmed`` marks those whose flat lies inside the bounds that
+    the reports trim to; ``name_city`` is NULL for an unknown flat only.
+    """
+    kept = F.coalesce(inside_bounds(TRIM_BOUNDS), F.lit(False))
+    homes = with_row(flats, flat_outlier_bounds(flats)).select(*flats.columns, kept.alias("_kept"), metro_or_region().alias("name_city"))
+    return listings.join(homes, "flat_id", "left").join(towns, "city_id", "left").withColumns({
+        "active": exposure_band(F.col("days_exposition")),
+        "end_date": add_whole_days(F.col("first_day_exposition"), F.col("days_exposition")),
+        "price_per_metr": F.try_divide(F.col("last_price").cast("double"), F.col("total_area")),
+        "trimmed": F.coalesce("_kept", F.lit(False))}).select(*MART_COLUMNS)
+
+
+def listings_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide listings table, written anew by each run."""
+    t = Tables(spark, data_dir)
+    return read_written(spark, write_table(listings_mart(t.distinct("listings"), t.flats, t.towns), "listings_mart"), MART_COLUMNS)
+
+
 def listing_survival_curve_job(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return listing_survival_curve(t.distinct("listings"), t.flats, as_of)

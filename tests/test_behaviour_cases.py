@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions import full_month_field
+from tallyframe.operators import attach_child_count
 from tallyframe.plans import education, game, realty
 from tallyframe.sources.schemas import SCHEMAS
 
@@ -89,6 +90,13 @@ def test_enrolment_mart_counts_joined_rows(spark):
     assert len(rows) == 1 and rows[0].count_done_homework == 4
 
 
+def test_child_count_with_fanout(spark):
+    parent = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (2, 5, "c"), (3, 5, "d")], "s int, c int, note string")
+    child = spark.createDataFrame([(1, 5), (1, 5), (1, 5), (2, 5), (4, 5)], "s int, c int")
+    for fanout, want in ((False, {"a": 3, "b": 3, "c": 1, "d": 0}), (True, {"a": 6, "b": 6, "c": 1, "d": 0})):
+        assert {r.note: r.n for r in attach_child_count(parent, child, ["s", "c"], "n", fanout).collect()} == want
+
+
 def _pad_flats(start=10_000):
     # made-up extreme flats that only widen the trimming bounds
     pads = [(start + i, "PAD", "t", 1000.0 + i, 50 + i, 50 + i, 10.0 + i) for i in range(300)]
