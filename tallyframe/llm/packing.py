@@ -2,14 +2,15 @@
 
 Documents are tokenised and cut into pieces no longer than a sequence. Each partition packs
 its pieces by best-fit decreasing. Dual feasible functions give a lower bound of the number
-of sequences, which certifies the result where the two agree. While they don't, partitions
-exchange the pieces of sequences with gaps and pack those again.
+of sequences that its pieces need, which certifies a partition that has no more. Partitions above
+their bound exchange the pieces of all sequences with gaps and pack those again; certified ones only
+add their emptiest sequence, as those of several partitions may fit into fewer.
 """
 
 from __future__ import annotations
 
 import os
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from .bpe import read_ranks
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 PARTITION_PIECES = 100_000  # pieces that one task packs, about
+IDLE_EXCHANGES = 3  # exchanges in a row that save nothing before the packing is left as it is
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -114,6 +116,14 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, room
 
 
+def open_sequences(lengths: np.ndarray, room: np.ndarray, capacity: int) -> np.ndarray:
+    """Which sequences of a partition give their pieces away, by the room left in each: all with gaps,
+    or only the emptiest if the partition has no more sequences than its pieces need."""
+    if len(room) > lower_bound(dict(zip(*np.unique(lengths, return_counts=True))), capacity):
+        return room > 0
+    return (room > 0) & (np.arange(len(room)) == room.argmax())
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_column: str = "length",
          partition_pieces: int = PARTITION_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to every row; columns of these names are replaced.
@@ -128,42 +138,37 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_column: str
     if wrong := [x for x in counts if x is None or not 1 <= x <= capacity]:
         raise ValueError(f"lengths must be between 1 and {capacity}, not {wrong[:3]}")
     bound = lower_bound(counts, capacity)
-    schema = items.selectExpr("*", "0L as sequence_id", "0L as offset", "0 as gap").schema
+    schema = items.selectExpr("*", "0L as sequence_id", "0L as offset", "true as _loose").schema
 
-    def packed(rows: DataFrame, total: int, turn: int) -> DataFrame:
-        parts = -(-total // partition_pieces)
+    def packed(rows: DataFrame, parts: int, turn: int) -> tuple[DataFrame, int, int, int]:
+        """The packed rows, their sequences, those that stay as they are, and the pieces of the others."""
         first = turn << 52
 
         def run(table: pa.Table) -> pa.Table:
-            part = table.column("part")[0].as_py()
+            part = table.column("_part")[0].as_py()
             lengths = table.column(length_column).to_numpy().astype(np.int64)
             sequence, offset, room = best_fit_decreasing(lengths, capacity)
+            loose = open_sequences(lengths, np.array(room), capacity)
             return (table.select(columns).append_column("sequence_id", pa.array(first + (part << 28) + sequence))
-                    .append_column("offset", pa.array(offset))
-                    .append_column("gap", pa.array(np.array(room, np.int32)[sequence])))
+                    .append_column("offset", pa.array(offset)).append_column("_loose", pa.array(loose[sequence])))
 
         part = F.pmod(F.xxhash64(F.lit(turn), *columns, F.monotonically_increasing_id()), F.lit(parts))
-        return stage_table(rows.select(*columns, part.alias("part")).groupBy("part").applyInArrow(run, schema))
-
-    done, loose, closed, turn = [], items, 0, 0
-    total = sum(counts.values())
-    best = None
-    while total:
-        tried = packed(loose, total, turn)
-        used, full, total = tried.selectExpr(
-            "count_if(`offset` = 0)", "count_if(`offset` = 0 and gap = 0)", "count_if(gap > 0)").first()
-        if best is not None and closed + used >= best[0]:
-            break  # the exchange saved nothing
-        best = (closed + used, [*done, tried])
-        if closed + used == bound:
-            break  # certified: no packing has fewer
-        done.append(tried.where("gap = 0"))
-        loose, closed, turn = tried.where("gap > 0"), closed + full, turn + 1
-    result = best[1] if best else [items.selectExpr("*", "0L as sequence_id", "0L as offset", "0 as gap")]
-    every = result[0]
-    for more in result[1:]:
-        every = every.union(more)
-    return every.drop("gap")
+        result = stage_table(rows.select(*columns, part.alias("_part")).groupBy("_part").applyInArrow(run, schema))
+        return result, *result.selectExpr("count_if(`offset` = 0)", "count_if(`offset` = 0 and not _loose)", "count_if(_loose)").first()
+
+    parts = -(-sum(counts.values()) // partition_pieces) or 1
+    latest, used, kept, moving = packed(items, parts, 0)
+    settled, closed, turn, idle = [], 0, 0, 0
+    while parts > 1 and moving and closed + used > bound and idle < IDLE_EXCHANGES:
+        turn, parts = turn + 1, -(-moving // partition_pieces)  # a single partition has no other to exchange with
+        tried = packed(latest.where("_loose"), parts, turn)
+        saved = used - kept - tried[1]
+        idle = 0 if saved > 0 else idle + 1
+        if saved >= 0:
+            settled.append(latest.where("not _loose"))
+            closed += kept
+            latest, used, kept, moving = tried
+    return reduce(DataFrame.union, settled, latest).drop("_loose")
 
 
 def pack_documents(docs: DataFrame, rank_file: str) -> DataFrame:

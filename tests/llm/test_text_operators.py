@@ -63,17 +63,37 @@ def test_packing_is_whole_gapless_and_certified(spark):
     assert max(sequences.values()) <= 1024 and len(sequences) == -(-sum(r.length for r in rows) // 1024)
 
 
-def test_partitions_exchange_pieces(spark):
+def test_partitions_exchange_pieces(spark, monkeypatch):
     rng = random.Random(4)
     lengths = [rng.randint(1, 100) for _ in range(400)]
-    got = packing.pack(spark.createDataFrame([(x,) for x in lengths], "length long"), 100, partition_pieces=90)
+    pieces = spark.createDataFrame([(x, "a", 1) for x in lengths], "length long, part string, offset int")
+    got = packing.pack(pieces, 100, partition_pieces=90)
     assert sorted(r.length for r in got.collect()) == sorted(lengths)
-    used = got.select("sequence_id").distinct().count()
+    ends = {}
+    for r in got.orderBy("sequence_id", "offset").collect():
+        assert ends.get(r.sequence_id, 0) == r.offset
+        ends[r.sequence_id] = r.offset + r.length
+    used = len(ends)
+    assert max(ends.values()) <= 100
+    monkeypatch.setattr(packing, "IDLE_EXCHANGES", 0)
+    assert used < packing.pack(pieces, 100, partition_pieces=90).select("sequence_id").distinct().count()
     counts = {x: lengths.count(x) for x in set(lengths)}
     assert packing.lower_bound(counts, 100) <= used <= packing.lower_bound(counts, 100) * 1.03
     assert packing.lower_bound({51: 10}, 100) == 10 and packing.lower_bound({34: 9}, 100) == 5
 
 
+def test_certified_partitions_keep_all_but_their_emptiest_sequence():
+    def opened(*lengths):
+        lengths = np.array(lengths)
+        return packing.open_sequences(lengths, np.array(packing.best_fit_decreasing(lengths, 100)[2]), 100).tolist()
+
+    assert opened(60, 50, 40, 30) == [False, True]
+    assert opened(100, 60, 40) == [False, False]
+    assert opened(60, 55, 30) == [False, True] and opened(60, 60, 60) == [True, False, False]
+    # Best fit needs three sequences here, though two would do.
+    assert opened(44, 34, 33, 33, 28, 28) == [True, True, True]
+
+
 def test_window_entropy_and_likeness():
     data = np.frombuffer("the cat sat on the mät aaaaaaaaaaaa".encode() * 9, np.uint8)
     for window in (8, 32):
