@@ -7,12 +7,8 @@ join or a window into a single-task bottleneck.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ...functions import month_start, ratio
 from ...operators import (conditional_share, exact_percentiles, event_gaps, key_marker, numeric_profile, participation_rate,
@@ -411,49 +407,9 @@ def approx_top_items(purchases: DataFrame, min_share: float = 0.01) -> DataFrame
     return out.where(F.col("approx_sales") >= F.lit(min_share) * total).select("item_code", "approx_sales", "share")
 
 
-def _chi2_upper_tail(x: float, dof: int) -> float | None:
-    """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom, via the
-    regularised upper incomplete gamma function Q(dof / 2, x / 2)."""
-    if dof is None or dof <= 0 or x is None:
-        return None
-    a, z = dof / 2.0, x / 2.0
-    if z <= 0:
-        return 1.0
-    log_front = a * math.log(z) - z - math.lgamma(a)
-    if z < a + 1:  # series for the lower function
-        term = total = 1.0 / a
-        k = a
-        for _ in range(10_000):
-            k += 1
-            term *= z / k
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    # continued fraction for the upper function (modified Lentz)
-    tiny = 1e-300
-    b = z + 1 - a
-    c, d = 1 / tiny, 1 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        step = d * c
-        h *= step
-        if abs(step - 1) < 1e-15:
-            break
-    return math.exp(log_front) * h
-
-
-@F.pandas_udf(T.DoubleType())
-def _chi2_p_value(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([_chi2_upper_tail(s, int(d)) if pd.notna(s) and pd.notna(d) else None
-                      for s, d in zip(stat, dof)], dtype="float64")
+def chi_square_tail(spark: SparkSession, statistic: float, dof: int) -> float:
+    """P(X >= statistic) for a chi-square variable, by the mathematics library that Spark ships with."""
+    return spark._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ(dof / 2.0, max(statistic, 0.0) / 2.0)
 
 
 def race_payer_association(players: DataFrame, races: DataFrame) -> DataFrame:
@@ -472,9 +428,10 @@ def race_payer_association(players: DataFrame, races: DataFrame) -> DataFrame:
         F.count_distinct("race").alias("_names"), F.count_distinct("payer").alias("_flags"))
     stat = F.col("players").cast("double") * F.col("_s") - F.col("players")
     dof = ((F.col("_names") - 1) * (F.col("_flags") - 1)).cast("int")
-    out = summary.select(F.coalesce("players", F.lit(0)).cast("long").alias("players"),
-                         stat.alias("statistic"), dof.alias("dof"))
-    return out.withColumn("p_value", F.when(F.col("dof") > 0, _chi2_p_value("statistic", "dof")))
+    found = summary.select(F.coalesce("players", F.lit(0)).cast("long").alias("players"),
+                           stat.alias("statistic"), dof.alias("dof")).first()
+    tail = chi_square_tail(players.sparkSession, found.statistic, found.dof) if found.players and found.dof > 0 else None
+    return players.sparkSession.createDataFrame([(*found, tail)], "players long, statistic double, dof int, p_value double")
 
 
 # --- jobs over a data folder ---------------------------------------------------------

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tallyframe.plans import education, game, realty
-from tallyframe.plans.game import _chi2_upper_tail
+from tallyframe.plans.game import chi_square_tail
 
 from .conftest import data_dir
 from .oracle import duck
@@ -102,15 +102,15 @@ def test_top_items_report_every_heavy_item(spark, scale):
             assert item not in got
 
 
-def test_chi_square_tail_known_values():
-    assert _chi2_upper_tail(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
-    assert _chi2_upper_tail(11.070497693516351, 5) == pytest.approx(0.05, rel=1e-9)
-    assert _chi2_upper_tail(0.0, 3) == 1.0
+def test_chi_square_tail_known_values(spark):
+    assert chi_square_tail(spark, 3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
+    assert chi_square_tail(spark, 11.070497693516351, 5) == pytest.approx(0.05, rel=1e-9)
+    assert chi_square_tail(spark, 0.0, 3) == 1.0
     for x in (0.5, 3.0, 12.0, 40.0, 90.0):
         for dof in (2, 4, 8, 20):
             # for even dof the tail is exp(-x/2) * sum_{k < dof/2} (x/2)^k / k!
             closed = math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(dof // 2))
-            assert _chi2_upper_tail(x, dof) == pytest.approx(closed, rel=1e-9)
+            assert chi_square_tail(spark, x, dof) == pytest.approx(closed, rel=1e-9)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -129,7 +129,7 @@ def test_race_payer_association_matches_direct_computation(spark, scale):
                for a in names for b in flags)
     assert got.players == total and got.dof == (len(names) - 1) * (len(flags) - 1)
     assert got.statistic == pytest.approx(stat, rel=1e-9)
-    assert got.p_value == pytest.approx(_chi2_upper_tail(stat, got.dof), rel=1e-9)
+    assert got.p_value == pytest.approx(chi_square_tail(spark, stat, got.dof), rel=1e-9)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -147,3 +147,9 @@ def test_surname_groups_match_python_normalisation(spark, scale):
             groups.setdefault((norm, city), []).append(name)
     expect = {k: (len(v), len(set(v))) for k, v in groups.items() if len(v) >= 2}
     assert got == expect
+
+
+def test_association_without_players(spark):
+    players, races = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("players", "races"))
+    got = game.race_payer_association(players.limit(0), races).first()
+    assert (got.players, got.statistic, got.p_value) == (0, None, None)
