@@ -24,6 +24,7 @@ TERMS = 2048
 REPEATS = 8  # terms for shares of repeated words and word pairs
 DIMENSIONS = 24
 NEIGHBOURS = 15
+TIE = 1e-9  # cosines that differ by less are equal
 SAMPLE_ROWS = 2000  # labelled documents of each class, at most
 SAMPLE_CHARS = 20_000  # and their length
 BLOCK_ROWS = 1024  # documents compared at once
@@ -76,15 +77,16 @@ class Neighbours:
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Labels of the nearest vectors, each weighted by its cosine; texts that resemble none
-        get the labels' mean."""
+        """Labels of the nearest vectors, each weighted by its cosine. All that are as near as the
+        last of them vote too. Texts that resemble none get the labels' mean."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         cosines = self.place(texts) @ self.vectors.T
-        nearest = np.argpartition(-cosines, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
-        weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0)
+        last = max(0, len(self.labels) - NEIGHBOURS)
+        least = np.partition(cosines, last, axis=1)[:, last:last + 1]
+        weight = np.where(cosines >= least - TIE, np.maximum(cosines, 0), 0)
         total = weight.sum(axis=1)
-        return np.where(total > 0, (weight * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-12), self.labels.mean())
+        return np.where(total > 0, weight @ self.labels / np.maximum(total, 1e-12), self.labels.mean())
 
 
 def train(rows: list[tuple[str, int]]) -> Neighbours:

@@ -3,11 +3,14 @@
 Unit vectors with a cosine of at least ``threshold`` are at most a fixed distance apart. A grid
 of that width over the leading principal axes puts vectors in a sequence, which is cut into
 blocks. Pairs of intervals of the sequence are halved again and again; those whose bounding boxes
-are further apart than the distance are skipped. What remains is compared exactly.
+are further apart than the distance are skipped. Boxes bound more axes than the grid has, and the
+vectors' length outside these. What remains is compared exactly.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,12 +20,15 @@ from pyspark.sql import functions as F
 from ..session import stage_table
 from .components import connected_components, spanning_links
 
-AXES = 8  # principal axes that order and bound the vectors
+AXES = 16  # principal axes that bound the vectors
+GRID_AXES = 8  # the first of them, which order the vectors
 BLOCK_ROWS = 8192
 LEAF_ROWS = 512  # rows compared by one matrix product
 CHILDREN = 8  # intervals in the next longer one
 PARTITION_BLOCKS = 1 << 10  # block numbers that a partition may use
 
+log = logging.getLogger(__name__)
+
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Unit vectors in double precision."""
@@ -54,15 +60,27 @@ def principal_axes(vectors: DataFrame, count: int = AXES) -> np.ndarray:
     return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1][:, :count].copy()
 
 
+def _place(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Coordinates on the axes, then the length that is left outside them.
+
+    Two vectors are at least as far apart as their places.
+    """
+    at = units @ axes
+    return np.column_stack([at, np.sqrt(np.maximum(1 - (at**2).sum(axis=1), 0))])
+
+
+def _cells(place: np.ndarray, reach: float) -> np.ndarray:
+    return np.floor(place[:, :min(GRID_AXES, place.shape[1] - 1)] / reach).astype(np.int32)
+
+
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, reach: float, rows: int, block_rows: int) -> DataFrame:
-    """Adds ``place`` (coordinates on the axes) and ``block``; equal cells are ordered by hash,
+    """Adds ``place`` and ``block``; equal cells are ordered by hash,
     so that a crowded one is spread over blocks as well."""
     def place(batches):
         for batch in batches:
-            at = _matrix(batch.column("vector")) @ axes if len(batch) else np.empty((0, axes.shape[1]))
-            cells = np.floor(at / reach).astype(np.int32)
-            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), axes.shape[1]).cast(pa.list_(kind))
-                     for x, kind in ((at, pa.float64()), (cells, pa.int32()))]
+            at = _place(_matrix(batch.column("vector")) if len(batch) else np.empty((0, len(axes))), axes)
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(kind))
+                     for x, kind in ((at, pa.float64()), (_cells(at, reach), pa.int32()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, "place", "cell"])
 
     def number(batches):
@@ -79,17 +97,17 @@ def _in_grid_order(vectors: DataFrame, axes: np.ndarray, reach: float, rows: int
                        .sortWithinPartitions(*order).drop("cell").mapInArrow(number, base + ", block long"))
 
 
-def _near_blocks(placed: DataFrame, axes: int, reach: float) -> DataFrame:
+def _near_blocks(placed: DataFrame, sides: int, reach: float) -> DataFrame:
     """Pairs of blocks that may hold linked vectors: ``one, other``, with ``one <= other``."""
-    ends = [f(F.col("place")[k]) for k in range(axes) for f in (F.min, F.max)]
+    ends = [f(F.col("place")[k]) for k in range(sides) for f in (F.min, F.max)]
     levels = [stage_table(placed.groupBy("block").agg(F.array(*ends).alias("box")))]
     while levels[-1].agg(F.max("block")).first()[0]:
         above = F.floor(F.col("block") / CHILDREN).alias("above")
-        ends = [f(F.col("box")[2 * k + (f is F.max)]) for k in range(axes) for f in (F.min, F.max)]
+        ends = [f(F.col("box")[2 * k + (f is F.max)]) for k in range(sides) for f in (F.min, F.max)]
         levels.append(stage_table(levels[-1].groupBy(above).agg(F.array(*ends).alias("box")).withColumnRenamed("above", "block")))
     pairs = levels[-1].select(F.col("block").alias("one"), F.col("block").alias("other"))
     gap = sum((F.greatest(F.lit(0.0), F.col("a")[2 * k] - F.col("b")[2 * k + 1], F.col("b")[2 * k] - F.col("a")[2 * k + 1]) ** 2
-               for k in range(axes)), F.lit(0.0))
+               for k in range(sides)), F.lit(0.0))
     for level in levels[-2::-1]:
         below = level.select(F.floor(F.col("block") / CHILDREN).alias("above"), "block", "box")
         one = below.select(F.col("above").alias("one"), F.col("block").alias("i"), F.col("box").alias("a"))
@@ -137,7 +155,9 @@ def _links(vectors: DataFrame, rows: int, threshold: float, block_rows: int) ->
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
     axes = principal_axes(vectors)
     placed = _in_grid_order(vectors, axes, reach, rows, block_rows)
-    pairs = _near_blocks(placed, axes.shape[1], reach)
+    pairs = _near_blocks(placed, axes.shape[1] + 1, reach)
+    blocks = placed.select("block").distinct().count()
+    log.info("%d of %d pairs of blocks are near enough to compare", pairs.count(), blocks * (blocks + 1) // 2)
     sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -145,9 +165,10 @@ def _links(vectors: DataFrame, rows: int, threshold: float, block_rows: int) ->
         table = table.take(pa.array(np.argsort(block, kind="stable")))
         ids, copies = (table.column(name).to_numpy() for name in ("vec_id", "copies"))
         same = bool((block == block[0]).all())
-        place = table.column("place").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        order = np.lexsort((*np.floor(place / reach).T[::-1], np.sort(block)))
-        ids, copies, place, units = ids[order], copies[order], place[order], _matrix(table.column("vector"))[order]
+        units = _matrix(table.column("vector"))
+        place = _place(units, axes)
+        order = np.lexsort((*_cells(place, reach).T[::-1], np.sort(block)))
+        ids, copies, place, units = ids[order], copies[order], place[order], units[order]
         links, a, b = np.zeros(len(ids), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         for i, j in join_intervals(units, place, int((block == block.min()).sum()), same, threshold, reach):
             links += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
@@ -160,7 +181,7 @@ def _links(vectors: DataFrame, rows: int, threshold: float, block_rows: int) ->
         return pa.table({"vec_id": np.concatenate([ids[linked], a]), "linked": np.concatenate([links[linked], 0 * a]),
                          "other": np.concatenate([ids[linked], b])})
 
-    return stage_table(placed.join(sides, "block").groupBy("one", "other").applyInArrow(
+    return stage_table(placed.drop("place").join(sides, "block").groupBy("one", "other").applyInArrow(
         compare, "vec_id long, linked long, other long"))
 
 

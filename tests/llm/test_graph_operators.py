@@ -27,6 +27,19 @@ def test_vector_groups_match_all_pairs(spark):
     assert vector_join.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_far_blocks_of_clustered_vectors_are_skipped(spark, caplog):
+    rng = np.random.default_rng(12)
+    rows = np.repeat(rng.normal(size=(60, 32)), 32, axis=0) + rng.normal(size=(1920, 32)) * 0.1
+    rows = rows[rng.permutation(len(rows))].astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    with caplog.at_level("INFO", logger=vector_join.__name__):
+        got = vector_join.near_duplicate_vectors(frame, block_rows=16).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+    near, pairs = caplog.records[0].args
+    assert near < 0.3 * pairs, (near, pairs)
+
+
 def test_vectors_of_each_length_are_compared(spark):
     data = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [1.0, 0.0, 0.0]),
             (7, [1.0] * 9), (8, [None] * 12)]

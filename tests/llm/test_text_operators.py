@@ -177,3 +177,18 @@ def test_quality_of_new_texts(prose):
     model = quality.train(rows[:600])
     scores = model.score([text for text, _ in rows[600:]] + [""])
     assert np.mean((scores[:-1] >= 0.7) == [label == 1 for _, label in rows[600:]]) > 0.98 and 0 <= scores[-1] <= 1
+
+
+def test_votes_equal_those_of_a_plain_search(spark, prose):
+    rows = [(text if k % 3 else text.upper(), int(k % 3 > 0)) for k, text in enumerate(prose[:120])]
+    rows += [(rows[0][0], k % 2) for k in range(40)]  # copies with either label, more than may vote
+    model, texts = quality.train(rows), [text for text, _ in rows[::7]] + prose[200:220] + ["", None, "?!" * 4000]
+    known = [model.place([text])[0] for text, _ in rows]
+    docs = spark.createDataFrame([(k, text, "unused") for k, text in enumerate(texts)], SCHEMA)
+    got = dict(docs.select("doc_id", quality.quality(model)("text")).collect())
+    for k, text in enumerate(texts):
+        cosines = [float(model.place([text or ""])[0] @ other) for other in known]
+        least = sorted(cosines, reverse=True)[quality.NEIGHBOURS - 1] - 1e-9
+        votes = [(cosine, label) for cosine, (_, label) in zip(cosines, rows) if cosine >= least and cosine > 0]
+        want = sum(c * y for c, y in votes) / sum(c for c, _ in votes) if votes else sum(y for _, y in rows) / len(rows)
+        assert got[k] == pytest.approx(want, abs=1e-6)
