@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.schemas import SCHEMAS
 from .purchases import _run
@@ -28,30 +28,16 @@ def _stream(spark: SparkSession, table: str, folder: str, files_per_batch: int |
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def _follow(days: int):
-    """Keep a pair's earliest enrolment and the submissions that may answer it.
-
-    An enrolment read later can only be earlier, so submissions after the days that follow the known
-    one never matter. Whenever the enrolment or the answer changes, a row says so.
-    """
-    def update(key, batches, state: GroupState):
-        enrolled, times = state.get if state.exists else (None, [])
-        before, times = (enrolled, tuple(times)), set(times)
-        answered = enrolled is not None and any(enrolled <= x <= enrolled + days * DAY_MICROS for x in times)
-        for batch in batches:
-            starts = batch["at"][batch["enrols"]]
-            if len(starts):
-                enrolled = min(int(starts.min()), enrolled if enrolled is not None else int(starts.min()))
-            times |= set(batch["at"][~batch["enrols"]].tolist())
-        if enrolled is not None:
-            times = {x for x in times if x <= enrolled + days * DAY_MICROS}
-        now = (enrolled, tuple(sorted(times)))
-        if now != before:
-            state.update((enrolled, list(now[1])))
-        answers = enrolled is not None and any(x >= enrolled for x in times)
-        if enrolled is not None and (enrolled != before[0] or answers != answered):
-            yield pd.DataFrame({"student_id": [key[0]], "course_id": [key[1]], "enrolled": [enrolled], "answered": [answers]})
-    return update
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, as there may be more pairs than fit in memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
 
 
 def _write(folder: str):
@@ -62,26 +48,30 @@ def _write(folder: str):
 
 
 def run_silent_students(spark: SparkSession, enrolments_dir: str, homework_dir: str, links: DataFrame, notices_dir: str,
-                        checkpoint_dir: str, days: int = DAYS, files_per_batch: int | None = None, available_now: bool = True) -> None:
-    """Follow both streams and write what changes for each student and course.
+                        checkpoint_dir: str, days: int = DAYS, files_per_batch: int | None = None, available_now: bool = True):
+    """Follow both streams and write where each touched student and course stand.
 
-    One of the streams may run ahead, and rows may come in any order or twice. A second query keeps
-    the time of the latest submission of all. Restarting with the same folders resumes both, and a
-    replayed micro-batch replaces its own rows.
+    A pair's state is its earliest enrolment and the times of its submissions, no more than a student
+    hands in for one course. One of the streams may run ahead, and rows may come in any order or
+    twice. A second query keeps the time of the latest submission of all. Restarting with the same
+    folders resumes both, and a replayed micro-batch replaces its own rows.
     """
     of_course = links.where("course_id is not null").select("homework_id", "course_id").distinct()
     enrolments = _stream(spark, "enrolments", enrolments_dir, files_per_batch).join(of_course.select("course_id").distinct(), "course_id")
     submissions = _stream(spark, "homework_done", homework_dir, files_per_batch)
-    events = enrolments.select("student_id", "course_id", _micros("created_at").alias("at"), F.lit(True).alias("enrols")).union(
-        submissions.join(of_course, "homework_id").select("student_id", "course_id", _micros("submitted_at"), F.lit(False)))
-    changes = events.groupBy("student_id", "course_id").applyInPandasWithState(
-        _follow(days), "student_id long, course_id long, enrolled long, answered boolean", "enrolled long, times array<long>",
-        "update", GroupStateTimeout.NoTimeout)
-    _run(changes.writeStream.outputMode("update").foreachBatch(_write(f"{notices_dir}/pairs"))
-         .option("checkpointLocation", f"{checkpoint_dir}/pairs"), available_now)
+    never = F.lit(None).cast("long")
+    events = enrolments.select("student_id", "course_id", _micros("created_at").alias("enrolled"), never.alias("submitted")).union(
+        submissions.join(of_course, "homework_id").select("student_id", "course_id", never, _micros("submitted_at")))
+    pairs = events.groupBy("student_id", "course_id").agg(F.min("enrolled").alias("enrolled"), F.collect_set("submitted").alias("times"))
+    in_time = F.exists("times", lambda x: x.between(F.col("enrolled"), F.col("enrolled") + days * DAY_MICROS))
+    changes = pairs.where("enrolled is not null").select("student_id", "course_id", "enrolled", in_time.alias("answered"))
+    with _state_on_disk(spark):
+        followed = _run(changes.writeStream.outputMode("update").foreachBatch(_write(f"{notices_dir}/pairs"))
+                        .option("checkpointLocation", f"{checkpoint_dir}/pairs"), available_now)
     latest = _stream(spark, "homework_done", homework_dir, files_per_batch).agg(F.max(_micros("submitted_at")).alias("latest"))
     _run(latest.writeStream.outputMode("update").foreachBatch(_write(f"{notices_dir}/latest"))
          .option("checkpointLocation", f"{checkpoint_dir}/latest"), available_now)
+    return followed
 
 
 def read_silent_students(spark: SparkSession, notices_dir: str, days: int = DAYS) -> DataFrame:

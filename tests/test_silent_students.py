@@ -26,3 +26,15 @@ def test_notices_don_t_depend_on_the_order_of_reading(spark):
         # Student 1 handed in on the last day, 2 too early and too late, 7 after an enrolment read later.
         got = {(r.student_id, r.course_id, (r.enrolled_at - START).days, (r.silent_at - r.enrolled_at).days) for r in found.collect()}
         assert got == {(2, 70, 1, 14), (3, 71, 2, 14), (6, 71, 26, 14)}
+
+
+def test_pairs_are_not_handed_to_python_one_by_one(spark, capsys):
+    work = tempfile.mkdtemp(prefix="run-")
+    links = spark.createDataFrame([(7, 1, 70)], SCHEMAS["homework_links"])
+    spark.createDataFrame([(s, 70, 1, START) for s in range(3)], SCHEMAS["enrolments"]).write.parquet(f"{work}/enrolments/a")
+    spark.createDataFrame([(1, 1, 7, START + dt.timedelta(days=20)), (2, 2, 7, START)], SCHEMAS["homework_done"]).write.parquet(f"{work}/homework_done/a")
+    query = silent.run_silent_students(spark, f"{work}/enrolments/*", f"{work}/homework_done/*", links, f"{work}/notices", f"{work}/ckpt")
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+    assert {r.student_id for r in silent.read_silent_students(spark, f"{work}/notices").collect()} == {0, 1}
