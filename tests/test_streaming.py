@@ -76,3 +76,17 @@ def test_regular_buyers_are_noticed_whatever_the_order_of_arrival(spark):
                        _row(22, 12, "1.00", 1, 5)]) == {(10, 1, 70)}  # player 12 isn't registered
     assert after("c", [_row(6, 10, "1.00", 90, 5)]) == {(10, 1, 70)}
     assert after("d", [_row(7, 10, "1.00", 40, 90_000)]) == {(10, 1, 60)}  # a late purchase moves it back
+
+
+def test_a_busy_player_adds_few_rows_to_what_is_kept(spark, capsys):
+    work = tempfile.mkdtemp(prefix="run-")
+    players = spark.createDataFrame([(10, 1), (11, 0)], "player_id long, payer int")
+    for k in range(2):  # the second files hold earlier purchases
+        _land(spark, f"{work}/landing", f"f{k}", [_row(1000 * k + i, 10, "1.00", 500 - 200 * k + i, 5) for i in range(100)] + [_row(5000 + k, 11, "1.00", k, 5)])
+        query = regulars.run_regular_buyers(spark, f"{work}/landing/*", f"{work}/notices", f"{work}/c", min_purchases=3)
+    query.explain()
+    assert "InPandas" not in capsys.readouterr().out  # players aren't handed to Python one by one
+    kept = spark.read.parquet(f"{work}/notices/earliest").groupBy("player_id").count().collect()
+    assert {tuple(r) for r in kept} == {(10, 6), (11, 2)}
+    found = regulars.read_regular_buyers(spark, f"{work}/notices", players).collect()
+    assert [(r.player_id, r.reached_at) for r in found] == [(10, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=302))]
