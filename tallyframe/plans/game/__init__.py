@@ -18,6 +18,7 @@ from .._common import positive, race_names
 
 FREQUENCY_LABELS = ("высокая частота", "умеренная частота", "низкая частота")  # high, moderate, low
 PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
+PART_ROWS = 500_000  # purchases that a task groups at once
 
 
 # --- the monetisation report --------------------------------------------------------
@@ -210,23 +211,45 @@ def item_name_collisions(items: DataFrame, purchases: DataFrame) -> DataFrame:
         F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"))
 
 
+def _once_by(purchases: DataFrame, *keys: str) -> DataFrame:
+    """Each purchase once with its ``day``, and equal ``keys`` in one partition.
+
+    There are as many partitions as the rows need, so that a task's memory doesn't grow with the
+    table. Grouping by the keys moves no row again.
+    """
+    parts = -(-purchases.count() // PART_ROWS) or 1
+    rows = purchases.select("transaction_id", "player_id", "item_code", "amount", F.col("purchased_at").cast("date").alias("day"))
+    return rows.repartition(parts, *keys).dropDuplicates([*keys, "transaction_id"])
+
+
 def daily_revenue(purchases: DataFrame) -> DataFrame:
-    """Per purchase date: purchases, buyers, gross sales, refunds, net and free grants."""
+    """Per purchase date: purchases, buyers, gross sales, refunds, net and free grants.
+
+    ``purchases`` may hold copies."""
     zero = F.lit(0).cast("decimal(28,2)")
-    out = purchases.groupBy(F.col("purchased_at").cast("date").alias("day")).agg(
+    per_player = _once_by(purchases, "day", "player_id").groupBy("day", "player_id").agg(
         F.count("*").alias("purchases"),
-        F.count_distinct(F.when(positive(), F.col("player_id"))).alias("buyers"),
-        F.coalesce(F.sum(F.when(positive(), F.col("amount"))), zero).alias("gross"),
-        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), zero).alias("refunds"),
+        F.sum(F.when(positive(), F.col("amount"))).alias("gross"),
+        F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("refunds"),
         F.count_if(F.col("amount") == 0).alias("free_grants"))
+    out = per_player.groupBy("day").agg(
+        F.sum("purchases").alias("purchases"),
+        F.count(F.when(F.col("gross").isNotNull(), F.col("player_id"))).alias("buyers"),
+        F.coalesce(F.sum("gross").cast("decimal(28,2)"), zero).alias("gross"),
+        F.coalesce(F.sum("refunds").cast("decimal(28,2)"), zero).alias("refunds"),
+        F.sum("free_grants").alias("free_grants"))
     return out.select("day", "purchases", "buyers", "gross", "refunds",
                       (F.col("gross") + F.col("refunds")).cast("decimal(28,2)").alias("net"), "free_grants")
 
 
 def item_daily_sales(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Per item and purchase date: positive sales, distinct buyers and revenue."""
-    out = purchases.where(positive()).groupBy("item_code", F.col("purchased_at").cast("date").alias("day")).agg(
-        F.count("*").alias("sales"), F.count_distinct("player_id").alias("buyers"), F.sum("amount").alias("revenue"))
+    """Per item and purchase date: positive sales, distinct buyers and revenue.
+
+    ``purchases`` may hold copies."""
+    per_player = _once_by(purchases.where(positive()), "item_code", "day", "player_id").groupBy("item_code", "day", "player_id").agg(
+        F.count("*").alias("sales"), F.sum("amount").alias("revenue"))
+    out = per_player.groupBy("item_code", "day").agg(
+        F.sum("sales").alias("sales"), F.count("player_id").alias("buyers"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
     return out.join(items, "item_code", "left").select("item_code", "day", "item_name", "sales", "buyers", "revenue")
 
 
@@ -520,14 +543,15 @@ def daily_revenue_job(spark, data_dir, days: list[str] | None = None):
         within = (F.col("purchased_at") >= start.cast("timestamp_ntz")) & (
             F.col("purchased_at") < F.date_add(start, 1).cast("timestamp_ntz"))
         chosen = within if chosen is None else chosen | within
-    out = daily_revenue(_t(spark, data_dir).distinct("purchases", chosen))
+    purchases = _t(spark, data_dir).purchases
+    out = daily_revenue(purchases if chosen is None else purchases.where(chosen))
     path = write_table(out, "daily_revenue", partition_by=["day"], only_present_partitions=bool(days))
     return read_written(spark, path, out.columns)
 
 
 def item_daily_sales_job(spark, data_dir):
     t = _t(spark, data_dir)
-    return item_daily_sales(t.distinct("purchases", positive()), t.game_items)
+    return item_daily_sales(t.purchases, t.game_items)
 
 
 def monthly_active_buyers_job(spark, data_dir):

@@ -103,3 +103,15 @@ def test_full_daily_revenue_run_replaces_the_table(spark):
     year = game.daily_revenue_job(spark, data_dir("sf0.001")).count()
     assert game.daily_revenue_job(spark, data_dir("sf0.001"), days=["2024-01-03"]).count() == year
     assert game.daily_revenue_job(spark, january).count() == 31
+
+
+def test_daily_reports_group_purchases_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(game, "PART_ROWS", 10)
+    rows = [_purchase(k, k % 7, "2.00" if k % 3 else "-1.00", 1 + k % 2) for k in range(60)]
+    purchases = spark.createDataFrame(rows + rows[:30], SCHEMAS["purchases"])  # half of them twice
+    parts = game._once_by(purchases, "day", "player_id").groupBy("day", "player_id").count()
+    assert parts.rdd.getNumPartitions() == 9
+    assert sorted(tuple(r)[1:] for r in game.daily_revenue(purchases).collect()) == [
+        (30, 7, Decimal(40), Decimal(-10), Decimal(30), 0)] * 2
+    items = spark.createDataFrame([], SCHEMAS["game_items"])
+    assert {tuple(r)[3:] for r in game.item_daily_sales(purchases, items).collect()} == {(20, 7, Decimal(40))}
