@@ -18,6 +18,7 @@ from .._common import positive
 RANK = 32
 BLOCK_ITEMS = 4096  # items whose factors go to every task at once
 SCORED_BUYERS = 2048
+FITTED_BLOCKS = 3  # in each iteration, a buyer's factors go to every block that has an item of theirs
 
 
 def _numbered(keys: DataFrame, key: str, number: str) -> DataFrame:
@@ -72,7 +73,7 @@ def item_recommendations(purchases: DataFrame, players: DataFrame, items: DataFr
         "player_id", "buyer", "item", (1 + F.log("times")).cast("float").alias("weight")))
     ensure_checkpoint_dir(purchases.sparkSession)
     model = ALS(rank=rank, maxIter=12, regParam=0.02, alpha=20.0, implicitPrefs=True, seed=seed, userCol="buyer",
-                itemCol="item", ratingCol="weight").fit(ratings)
+                itemCol="item", ratingCol="weight", numItemBlocks=FITTED_BLOCKS).fit(ratings)
     had = ratings.groupBy("player_id", "buyer").agg(F.collect_list("item").alias("had"))  # no longer than the catalogue
     buyers = stage_table(had.join(model.userFactors.withColumnsRenamed({"id": "buyer", "features": "factors"}), "buyer"))
     factors = stage_table(item_numbers.join(model.itemFactors.withColumnRenamed("id", "item"), "item").select("item_code", "item", "features"))

@@ -53,6 +53,21 @@ def test_few_items_and_no_purchases(spark):
     assert recommendations.item_recommendations(frame(spark, "purchases", []), players, items).count() == 0
 
 
+def test_buyers_factors_go_to_few_blocks_of_items(spark, monkeypatch):
+    fitted = []
+
+    class Watched(recommendations.ALS):
+        def fit(self, ratings):
+            fitted.append(self.getNumItemBlocks())
+            return super().fit(ratings)
+
+    monkeypatch.setattr(recommendations, "ALS", Watched)
+    players, items = frame(spark, "players", [(1, 0, 1, DAY), (2, 0, 1, DAY)]), frame(spark, "game_items", [(k, "a") for k in range(12)])
+    rows = [(k, k % 2 + 1, k % 11, Decimal(2), DAY, DAY) for k in range(20)]
+    recommendations.item_recommendations(frame(spark, "purchases", rows), players, items)
+    assert fitted == [3]
+
+
 def test_those_without_homework_have_the_higher_risk(spark):
     enrolments, done = [], []
     for student in range(400):
