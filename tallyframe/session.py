@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -96,3 +98,10 @@ def stage_table(df: DataFrame) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_with_dates(df: DataFrame, date_column: str) -> tuple[DataFrame, list[dt.date]]:
+    """``stage_table``, and the distinct dates of ``date_column``, gathered while the rows are written."""
+    seen = Observation()
+    rows = stage_table(df.observe(seen, F.collect_set(date_column).alias("dates")))
+    return rows, seen.get["dates"]

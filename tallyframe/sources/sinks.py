@@ -7,6 +7,8 @@ the new rows), so rerunning a job never appends twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import output_root
@@ -44,3 +46,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     return files.exists(folder) and any(not x.getPath().getName().startswith(("_", ".")) for x in files.listStatus(folder))
+
+
+def read_dates(spark: SparkSession, path: str, schema: str, date_column: str, dates: list[dt.date]) -> DataFrame | None:
+    """The rows of some dates from a table whose outermost partitions are dates, or None if it has none of them.
+
+    Folders of other dates aren't even listed, so the cost follows the dates and not the table's age,
+    and Spark knows the real size of what it joins.
+    """
+    folders = [x for x in (f"{path}/{date_column}={date}" for date in dates) if table_exists(spark, x)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else None

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stage_table
+from ..session import stage_table, stage_with_dates
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import table_exists
+from ..sources.sinks import read_dates
 
 COLUMNS = [f.name for f in SCHEMAS["purchases"].fields]
+KNOWN = "transaction_id long, arrival_date date, batch_id long"
 LATE_SECONDS = 86_400
 
 
@@ -34,14 +35,13 @@ def _append_new(table_dir: str, columns: list[str]):
     """Write a micro-batch's new transactions under their arrival dates and the batch's number.
     A replay of the batch replaces its own files."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = stage_table(batch.dropDuplicates(["transaction_id"]).withColumn("arrival_date", F.col("received_at").cast("date")))
-        fresh = rows
-        if table_exists(spark, table_dir):
-            days = F.broadcast(rows.select("arrival_date").distinct())
-            known = spark.read.parquet(table_dir).where(F.col("batch_id") != batch_id).join(days, "arrival_date", "left_semi")
-            fresh = stage_table(rows.join(known.select("transaction_id"), "transaction_id", "left_anti"))
-        fresh.select(*columns, "arrival_date", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
+        rows, dates = stage_with_dates(
+            batch.dropDuplicates(["transaction_id"]).withColumn("arrival_date", F.col("received_at").cast("date")), "arrival_date")
+        known = read_dates(batch.sparkSession, table_dir, KNOWN, "arrival_date", dates)
+        if known is not None:
+            rows = rows.join(known.where(F.col("batch_id") != batch_id).select("transaction_id"), "transaction_id", "left_anti")
+        # The table may be read meanwhile, as only the batch's own partitions are replaced.
+        rows.select(*columns, "arrival_date", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date", "batch_id").parquet(table_dir)
     return apply
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.streaming import purchases as stream, regulars
@@ -90,3 +91,28 @@ def test_a_busy_player_adds_few_rows_to_what_is_kept(spark, capsys):
     assert {tuple(r) for r in kept} == {(10, 6), (11, 2)}
     found = regulars.read_regular_buyers(spark, f"{work}/notices", players).collect()
     assert [(r.player_id, r.reached_at) for r in found] == [(10, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=302))]
+
+
+def test_a_micro_batch_reads_only_the_tables_files_of_its_own_arrival_dates(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+
+    def ingest(name, *rows):
+        _land(spark, f"{work}/landing", name, rows)
+        stream.run_ingest(spark, f"{work}/landing/*", f"{work}/table", f"{work}/c1")
+
+    ingest("a", _row(1, 10, "1.00", 0, 5), _row(2, 10, "1.00", 1440, 5))
+    (old,) = Path(f"{work}/table/arrival_date=2024-03-01").glob("*/part-*")
+    whole = old.read_bytes()
+    old.write_bytes(b"damaged")  # made up for this test: reading the file would fail
+    ingest("b", _row(2, 10, "1.00", 1440, 5), _row(3, 10, "1.00", 1440, 5), _row(3, 10, "1.00", 1440, 5))
+    old.write_bytes(whole)
+    assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/table").collect()) == [1, 2, 3]
+
+
+def test_rows_without_an_arrival_time_are_kept_once_from_each_micro_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    odd = (*_row(1, 10, "1.00", 0, 5)[:5], None)
+    for k in range(2):
+        _land(spark, f"{work}/landing", f"f{k}", [odd, odd, _row(2, 10, "1.00", 0, 5)])
+        stream.run_ingest(spark, f"{work}/landing/*", f"{work}/table", f"{work}/c1")
+    assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/table").collect()) == [1, 1, 2]
