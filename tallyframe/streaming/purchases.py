@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stage_table, stage_with_dates
+from ..session import stage_with_dates
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import read_dates
 
@@ -92,19 +92,20 @@ def hourly_revenue_from_store(store: DataFrame) -> DataFrame:
 def _hourly_batch(store_dir: str, result_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = stage_table(
+        rows, days = stage_with_dates(
             batch.select("transaction_id", "player_id", "amount", F.date_trunc("hour", F.col("purchased_at")).cast("timestamp_ntz").alias("hour"))
-            .withColumn("day", F.col("hour").cast("date")).withColumn("batch_id", F.lit(batch_id)))
+            .withColumn("day", F.col("hour").cast("date")).withColumn("batch_id", F.lit(batch_id)), "day")
         # 1. Keep the batch's rows under their day and batch id; a replay of this batch id
         #    rewrites only its own partitions. A crowded day is split over several files.
         rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day", "batch_id").parquet(store_dir)
         # 2. Recompute the hours of the days this batch touched from all rows kept for them,
         #    and replace only those days.
-        store = spark.read.parquet(store_dir).join(F.broadcast(rows.select("day").distinct()), "day", "left_semi")
-        hourly_revenue_from_store(store).withColumn("day", F.col("hour").cast("date")) \
-            .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day").parquet(result_dir)
+        store = read_dates(spark, store_dir, rows.schema, "day", days)
+        if store is not None:
+            hourly_revenue_from_store(store).withColumn("day", F.col("hour").cast("date")) \
+                .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("day").parquet(result_dir)
     return apply
 
 

@@ -116,3 +116,20 @@ def test_rows_without_an_arrival_time_are_kept_once_from_each_micro_batch(spark)
         _land(spark, f"{work}/landing", f"f{k}", [odd, odd, _row(2, 10, "1.00", 0, 5)])
         stream.run_ingest(spark, f"{work}/landing/*", f"{work}/table", f"{work}/c1")
     assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/table").collect()) == [1, 1, 2]
+
+
+def test_hourly_revenue_reads_only_the_kept_files_of_days_with_new_purchases(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+
+    def follow(name, *rows):
+        _land(spark, f"{work}/landing", name, rows)
+        stream.run_hourly_revenue(spark, f"{work}/landing/*", f"{work}/store", f"{work}/hourly", f"{work}/c1")
+
+    follow("a", _row(1, 10, "1.00", 0, 5), _row(2, 10, "1.00", 1440, 5))
+    (old,) = Path(f"{work}/store/day=2024-03-01").glob("*/part-*")
+    old.write_bytes(b"damaged")  # made up for this test: reading the file would fail
+    undated = (*_row(4, 10, "1.00", 0, 5)[:4], None, dt.datetime(2024, 3, 2))
+    follow("b", _row(2, 10, "1.00", 1440, 5), _row(3, 11, "2.00", 1441, 5), undated)
+    follow("c", undated)
+    assert sorted(tuple(r) for r in stream.read_hourly_revenue(spark, f"{work}/hourly").collect()) == [
+        (dt.datetime(2024, 3, 1), 1, Decimal(1), 1), (dt.datetime(2024, 3, 2), 2, Decimal(3), 2)]
