Player totals: read each merged batch once

Symptom: player_totals_upsert read every batch of purchases twice.
Evidence: the batch's purchase dates, needed to look up merged transactions, came from a second pass over the source that removed copies again; on tables of ten times sf0.1, one run read 74,190,278 rows, shuffled 243 MB and took 511 CPU seconds a GB.
Fix: each batch is read once, with the columns that the totals need, and its dates are gathered while it is staged; only merged transactions of these dates are read, and a batch of new dates is not joined at all.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 668 -> 590 s, shuffle 2.56 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 13.30 -> 7.04 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 134 -> 109 MB; at 6 GB of input CPU 2367 -> 1681 s, shuffle 15.31 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 79.62 -> 41.99 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 722 -> 547 s, shuffle 2.46 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 13.17 -> 6.91 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 109 MB.

@@ -8,6 +8,7 @@ both tables. Merges (per-player totals, current enrolment state) keep versioned
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ...sources import Tables, read_written, write_table
 from ...sources.schemas import SCHEMAS
-from ...session import ensure_checkpoint_dir, output_root, stage_table
+from ...session import ensure_checkpoint_dir, output_root, stage_table, stage_with_dates
 from ...sources.versioned import committed_versions, new_run_id, read_current, write_next
-from ...sources.sinks import table_location
+from ...sources.sinks import read_dates, table_location
 from ..education import enrolments_current
 
 PURCHASE_COLUMNS = [f.name for f in SCHEMAS["purchases"].fields]
@@ -94,34 +95,32 @@ TOTALS = "player_totals"
 SEEN = "player_totals_transactions"
 
 
-def _seen_transactions(spark: SparkSession, root: str | None) -> DataFrame | None:
-    """Merged transaction ids, in one table laid out by purchase date and run. Rows of a run
-    that died before committing its totals are ignored."""
-    runs = [run for _, run, _ in committed_versions(spark, table_location(spark, TOTALS, root))]
-    if not runs:
+def _seen_transactions(spark: SparkSession, root: str | None, dates: list[dt.date]) -> DataFrame | None:
+    """Merged transaction ids of some purchase dates, from one table laid out by purchase date and
+    run. Rows of a run that died before committing its totals are ignored."""
+    seen = read_dates(spark, table_location(spark, SEEN, root), "transaction_id long, purchase_date date, run string", "purchase_date", dates)
+    if seen is None:
         return None
-    return spark.read.schema("transaction_id long, purchase_date date, run string") \
-        .parquet(table_location(spark, SEEN, root)).where(F.col("run").isin([f"run-{run}" for run in runs]))
+    runs = [f"run-{run}" for _, run, _ in committed_versions(spark, table_location(spark, TOTALS, root))]
+    return seen.where(F.col("run").isin(runs)).select("transaction_id")
 
 
 def merge_purchase_batch(batch: DataFrame, root: str | None = None) -> bool:
     """Merge one batch of purchases into the per-player totals table.
 
     Transactions already merged (in this batch or earlier ones) count once: the batch is
-    deduplicated and anti-joined with the store of merged transaction ids, pruned to the
-    batch's purchase dates. Only new transactions reach the totals, so a repeated batch
+    deduplicated and anti-joined with the merged transaction ids of the batch's purchase
+    dates, if there are any. Only new transactions reach the totals, so a repeated batch
     writes nothing. Returns whether anything changed.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = batch.select(*PURCHASE_COLUMNS).dropDuplicates(["transaction_id"]) \
-        .withColumn("purchase_date", F.col("purchased_at").cast("date"))
-    seen = _seen_transactions(spark, root)
+    rows, dates = stage_with_dates(
+        batch.select("transaction_id", "player_id", "amount", "purchased_at").dropDuplicates(["transaction_id"])
+        .withColumn("purchase_date", F.col("purchased_at").cast("date")), "purchase_date")
+    seen = _seen_transactions(spark, root, dates)
     if seen is not None:
-        days = rows.select("purchase_date").distinct()
-        known = seen.join(F.broadcast(days), "purchase_date", "left_semi").select("transaction_id")
-        rows = rows.join(known, "transaction_id", "left_anti")
-    rows = rows.checkpoint(eager=True)  # fixes the new rows once; both writes below reuse them
+        rows = rows.join(seen, "transaction_id", "left_anti").checkpoint(eager=True)  # both writes below reuse the new rows
     if rows.isEmpty():
         return False
     delta = rows.groupBy("player_id").agg(F.count("*").alias("purchases"), F.sum("amount").alias("net_amount"),

@@ -51,6 +51,26 @@ def test_player_totals_merge_is_idempotent_and_order_free(spark):
                    (12, 1, Decimal("7.50"), dt.datetime(2024, 1, 3, 10))}
 
 
+def test_player_totals_merge_reads_each_batch_once(spark):
+    read, root = spark.sparkContext.accumulator(0), tempfile.mkdtemp()
+
+    def merge(*rows):
+        def counted(row):
+            read.add(1)
+            return row
+        return loads.merge_purchase_batch(
+            spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SCHEMAS["purchases"]), root)
+
+    undated = (*_purchase(9, 13, "1.00", 1)[:4], None, dt.datetime(2024, 1, 1))
+    assert merge(_purchase(1, 10, "5.00", 1), _purchase(2, 10, "1.00", 2))
+    assert merge(_purchase(2, 10, "1.00", 2), _purchase(3, 10, "1.00", 2), undated)  # a date seen before
+    assert merge(_purchase(4, 10, "1.00", 3), _purchase(4, 10, "1.00", 3), undated)  # a new date
+    assert read.value == 8
+    # purchases without a date can't be told from those merged before, so each batch's count
+    assert {tuple(r) for r in read_current(spark, loads.TOTALS, root).collect()} == {
+        (10, 4, Decimal(8), dt.datetime(2024, 1, 3, 10)), (13, 2, Decimal(2), None)}
+
+
 def test_player_totals_upsert_job_equals_batch_query(spark):
     folder = data_dir("sf0.001")
     got = loads.player_totals_upsert_job(spark, folder, root=tempfile.mkdtemp())
