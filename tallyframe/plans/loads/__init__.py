@@ -8,7 +8,6 @@ both tables. Merges (per-player totals, current enrolment state) keep versioned
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,7 +94,7 @@ TOTALS = "player_totals"
 SEEN = "player_totals_transactions"
 
 
-def _seen_transactions(spark: SparkSession, root: str | None, dates: list[dt.date]) -> DataFrame | None:
+def _seen_transactions(spark: SparkSession, root: str | None, dates: list[str]) -> DataFrame | None:
     """Merged transaction ids of some purchase dates, from one table laid out by purchase date and
     run. Rows of a run that died before committing its totals are ignored."""
     seen = read_dates(spark, table_location(spark, SEEN, root), "transaction_id long, purchase_date date, run string", "purchase_date", dates)

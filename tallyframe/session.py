@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 import uuid
 
@@ -100,8 +99,12 @@ def stage_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_with_dates(df: DataFrame, date_column: str) -> tuple[DataFrame, list[dt.date]]:
-    """``stage_table``, and the distinct dates of ``date_column``, gathered while the rows are written."""
+def stage_with_dates(df: DataFrame, date_column: str) -> tuple[DataFrame, list[str]]:
+    """``stage_table``, and the distinct dates of ``date_column``, gathered while the rows are written.
+
+    They come as Spark writes them in folder names: Python has no dates after the year 9999, which
+    a mistyped year can give.
+    """
     seen = Observation()
-    rows = stage_table(df.observe(seen, F.collect_set(date_column).alias("dates")))
+    rows = stage_table(df.observe(seen, F.collect_set(F.col(date_column).cast("string")).alias("dates")))
     return rows, seen.get["dates"]

@@ -7,8 +7,6 @@ the new rows), so rerunning a job never appends twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,7 +47,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder) and any(not x.getPath().getName().startswith(("_", ".")) for x in files.listStatus(folder))
 
 
-def read_dates(spark: SparkSession, path: str, schema: StructType | str, date_column: str, dates: list[dt.date]) -> DataFrame | None:
+def read_dates(spark: SparkSession, path: str, schema: StructType | str, date_column: str, dates: list[str]) -> DataFrame | None:
     """The rows of some dates from a table whose outermost partitions are dates, or None if it has none of them.
 
     Folders of other dates aren't even listed, so the cost follows the dates and not the table's age,

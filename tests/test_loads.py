@@ -71,6 +71,15 @@ def test_player_totals_merge_reads_each_batch_once(spark):
         (10, 4, Decimal(8), dt.datetime(2024, 1, 3, 10)), (13, 2, Decimal(2), None)}
 
 
+def test_player_totals_merge_takes_a_mistyped_year(spark):
+    root = tempfile.mkdtemp()
+    batch = spark.createDataFrame([_purchase(1, 10, "5.00", 1)], SCHEMAS["purchases"]) \
+        .withColumn("purchased_at", F.expr("timestamp_ntz'+20223-01-01 10:00:00'"))  # made up for this test
+    assert loads.merge_purchase_batch(batch, root)
+    assert not loads.merge_purchase_batch(batch, root)
+    assert read_current(spark, loads.TOTALS, root).select("player_id", "purchases").collect() == [(10, 1)]
+
+
 def test_player_totals_upsert_job_equals_batch_query(spark):
     folder = data_dir("sf0.001")
     got = loads.player_totals_upsert_job(spark, folder, root=tempfile.mkdtemp())

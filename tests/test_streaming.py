@@ -4,6 +4,8 @@ import tempfile
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.streaming import purchases as stream, regulars
 
@@ -133,3 +135,16 @@ def test_hourly_revenue_reads_only_the_kept_files_of_days_with_new_purchases(spa
     follow("c", undated)
     assert sorted(tuple(r) for r in stream.read_hourly_revenue(spark, f"{work}/hourly").collect()) == [
         (dt.datetime(2024, 3, 1), 1, Decimal(1), 1), (dt.datetime(2024, 3, 2), 2, Decimal(3), 2)]
+
+
+def test_purchases_with_a_mistyped_year_do_not_stop_the_streams(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = spark.createDataFrame([_row(1, 10, "1.00", 0, 5), _row(2, 11, "2.00", 5, 5)], SCHEMAS["purchases"])
+    year_20223 = F.expr("if(transaction_id = 1, timestamp_ntz'+20223-03-01 00:00:00', timestamp_ntz'2024-03-01 00:05:00')")  # made up for this test
+    for name in ("a", "b"):
+        rows.withColumns({"purchased_at": year_20223, "received_at": year_20223}).write.parquet(f"{work}/landing/{name}")
+        stream.run_ingest(spark, f"{work}/landing/*", f"{work}/table", f"{work}/c1")
+        stream.run_hourly_revenue(spark, f"{work}/landing/*", f"{work}/store", f"{work}/hourly", f"{work}/c2")
+    assert sorted(r.transaction_id for r in stream.read_appended(spark, f"{work}/table").select("transaction_id").collect()) == [1, 2]
+    hourly = stream.read_hourly_revenue(spark, f"{work}/hourly").select(F.col("hour").cast("string"), "purchases")
+    assert {tuple(r) for r in hourly.collect()} == {("+20223-03-01 00:00:00", 1), ("2024-03-01 00:00:00", 1)}
